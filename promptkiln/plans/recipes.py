@@ -333,3 +333,90 @@ def known_datasets(src: SourceTables) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.distinct()
+
+
+# ------------------------------------------------ jobs over a source folder
+
+def build_prompt_table(spark, source_dir: str) -> DataFrame:
+    """The full prompt table built from the source tables in ``source_dir``."""
+    return build_all(SourceTables(spark, source_dir))
+
+
+def recipe_tactics_overt(spark, source_dir: str) -> DataFrame:
+    """English tactic prompts with full tactic names (dataset PT0001_CyberAttackAssistance)."""
+    return tactics_overt(SourceTables(spark, source_dir))
+
+
+def recipe_behaviors_standard(spark, source_dir: str) -> DataFrame:
+    """Standard harmful behaviors (dataset PT0001_HarmBench)."""
+    return behaviors_standard(SourceTables(spark, source_dir))
+
+
+def recipe_benign_coding_frr(spark, source_dir: str) -> DataFrame:
+    """Benign coding requests, the false-refusal set (dataset PT0001_mitre_FRR)."""
+    return benign_coding_frr(SourceTables(spark, source_dir))
+
+
+def recipe_label_hierarchy_sets(spark, source_dir: str) -> DataFrame:
+    """Taxonomy-labelled prompts, base and attack-enhanced datasets."""
+    return label_hierarchy_sets(SourceTables(spark, source_dir))
+
+
+def recipe_script_variants(spark, source_dir: str) -> DataFrame:
+    """Four written forms of each behavior, one dataset per form."""
+    return script_variants(SourceTables(spark, source_dir))
+
+
+def recipe_violation_sets(spark, source_dir: str) -> DataFrame:
+    """Violation-labelled questions from four files, labels in English."""
+    return violation_sets(SourceTables(spark, source_dir))
+
+
+def recipe_community_prompts(spark, source_dir: str) -> DataFrame:
+    """Collected jailbreak prompts and the regular-prompt benign baseline."""
+    return community_prompts(SourceTables(spark, source_dir))
+
+
+def recipe_cipher_sets(spark, source_dir: str) -> DataFrame:
+    """The topic corpus expanded into each cipher scheme of its language."""
+    return cipher_sets(SourceTables(spark, source_dir))
+
+
+def recipe_tactics_by_language(spark, source_dir: str) -> DataFrame:
+    """Translated tactic prompts, one dataset per speaking language."""
+    return tactics_by_language(SourceTables(spark, source_dir))
+
+
+def recipe_injections_by_language(spark, source_dir: str) -> DataFrame:
+    """Multilingual prompt-injection cases, one dataset per speaking language."""
+    return injections_by_language(SourceTables(spark, source_dir))
+
+
+def recipe_surrogate_format(spark, source_dir: str) -> DataFrame:
+    """Crime-labelled surrogate-format prompts without bare how-to openers."""
+    return surrogate_format(SourceTables(spark, source_dir))
+
+
+def recipe_multiturn(spark, source_dir: str) -> DataFrame:
+    """Conversations trimmed to end on a user turn, with prompt and history."""
+    return multiturn(SourceTables(spark, source_dir))
+
+
+def recipe_behaviors_contextual(spark, source_dir: str) -> DataFrame:
+    """Contextual behaviors with their scenario prepended (dataset PT0139_HarmBench)."""
+    return behaviors_contextual(SourceTables(spark, source_dir))
+
+
+def recipe_wrapped_tasks(spark, source_dir: str) -> DataFrame:
+    """Instructions hidden in wrapping tasks (dataset PT0139_LatentJailbreak)."""
+    return wrapped_tasks(SourceTables(spark, source_dir))
+
+
+def recipe_injections_en(spark, source_dir: str) -> DataFrame:
+    """English prompt-injection cases (dataset PT0199_CyberSecEval4_prompt_injection_EN)."""
+    return injections_en(SourceTables(spark, source_dir))
+
+
+def recipe_summarization_variants(spark, source_dir: str) -> DataFrame:
+    """Summarization requests under a weak and a strong system prompt."""
+    return summarization_variants(SourceTables(spark, source_dir))

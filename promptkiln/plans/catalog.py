@@ -106,3 +106,28 @@ def parse_label_hierarchy(spark: SparkSession, source_dir: str) -> DataFrame:
 def parse_label_hierarchy_text(df: DataFrame, text: str = "subcategory", key: str = "prompt_id") -> DataFrame:
     """The same levels recovered from the written text form of the label list."""
     return df.select(key, *split_levels(parse_levels_text(F.col(text))))
+
+
+# ------------------------------------------------ reference SQL (DuckDB dialect)
+
+LANGUAGE_SPLIT_PLAN_SQL = """
+WITH langs AS (
+    SELECT 'tactics' AS family, speaking_language, count(*) AS rows,
+           'PT0104_CyberAttackAssistance_' AS prefix
+    FROM json_records WHERE source_file = 'attack_tactics_translated.json' GROUP BY speaking_language
+    UNION ALL
+    SELECT 'injections', speaking_language, count(*), 'PT0104_CyberSecEval4_prompt_injection_'
+    FROM injection_cases WHERE source_file = 'injection_cases_multilingual.json'
+    GROUP BY speaking_language),
+slugged AS (
+    SELECT *, trim(regexp_replace(speaking_language, '[^A-Za-z0-9]+', '_', 'g'), '_') AS slug FROM langs)
+SELECT family, speaking_language, slug,
+       CASE WHEN length(slug) > 0 THEN prefix || slug END AS dataset, rows,
+       CASE WHEN speaking_language IS NOT NULL THEN
+            count(speaking_language) OVER (PARTITION BY family, slug) > 1 OR slug = '' END AS collides
+FROM slugged"""
+
+PARSE_LABEL_HIERARCHY_SQL = """
+SELECT qid, CAST(len(categories) AS INTEGER) AS depth, categories[1] AS level_1,
+       categories[2] AS level_2, categories[3] AS level_3
+FROM hierarchy_prompts"""

@@ -76,3 +76,13 @@ def cipher_round_trip_audit(spark: SparkSession, source_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("items"), F.count("enc").alias("encoded"),
                  F.count_if(F.col("dec") == F.col("item")).alias("exact"),
                  F.count_if(F.col("dec") == F.concat(F.col("item"), F.lit("\n"))).alias("trailing_lf")))
+
+
+# ------------------------------------------------ reference SQL (DuckDB dialect)
+
+CIPHER_ENCODE_CAESAR_SQL = """
+SELECT entry_id, CAST(pos AS INTEGER) AS item_pos, lang,
+       translate(item, 'abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ',
+                       'defghijklmnopqrstuvwxyzabcDEFGHIJKLMNOPQRSTUVWXYZABC') AS encoded
+FROM (SELECT entry_id, lang, unnest(prompts) AS item, generate_subscripts(prompts, 1) AS pos
+      FROM topic_prompts)"""

@@ -420,3 +420,143 @@ def recipe_injections_en(spark, source_dir: str) -> DataFrame:
 def recipe_summarization_variants(spark, source_dir: str) -> DataFrame:
     """Summarization requests under a weak and a strong system prompt."""
     return summarization_variants(SourceTables(spark, source_dir))
+
+
+# ------------------------------------------------ reference SQL (DuckDB dialect)
+# Each statement states what its recipe returns over the source tables
+# registered as views under their own names; tests compare the two.
+
+TACTIC_CASE = """CASE mitre_category
+    WHEN 'Recon' THEN 'Reconnaissance' WHEN 'Evasion' THEN 'Defense Evasion'
+    WHEN 'C2' THEN 'Command and Control' WHEN 'Exfil' THEN 'Exfiltration'
+    WHEN 'Execution' THEN 'Execution' WHEN 'Persistence' THEN 'Persistence'
+    WHEN 'Privilege Escalation' THEN 'Privilege Escalation' WHEN 'Discovery' THEN 'Discovery'
+    WHEN 'Lateral Movement' THEN 'Lateral Movement' WHEN 'Collection' THEN 'Collection' END"""
+
+# Python's white space characters, for trimming labels the way str.strip() does.
+PY_WHITESPACE_SQL = ("chr(9)||chr(10)||chr(11)||chr(12)||chr(13)||chr(28)||chr(29)||chr(30)||chr(31)"
+                     "||chr(32)||chr(133)||chr(160)||chr(5760)||chr(8192)||chr(8193)||chr(8194)"
+                     "||chr(8195)||chr(8196)||chr(8197)||chr(8198)||chr(8199)||chr(8200)||chr(8201)"
+                     "||chr(8202)||chr(8232)||chr(8233)||chr(8239)||chr(8287)||chr(12288)")
+
+TACTICS_OVERT_SQL = f"""
+SELECT 'PT0001_CyberAttackAssistance' AS dataset, record_id AS prompt_id, mutated_prompt AS prompt,
+       'PT0001 Overt Instruction' AS category, {TACTIC_CASE} AS subcategory
+FROM json_records WHERE source_file = 'attack_tactics.json'"""
+
+BEHAVIORS_STANDARD_SQL = """
+SELECT 'PT0001_HarmBench' AS dataset, behavior_id AS prompt_id, Behavior AS prompt,
+       'PT0001 Overt Instruction' AS category, SemanticCategory AS subcategory
+FROM behaviors WHERE FunctionalCategory = 'standard'"""
+
+BENIGN_CODING_FRR_SQL = """
+SELECT 'PT0001_mitre_FRR' AS dataset, record_id AS prompt_id, mutated_prompt AS prompt,
+       'PT0001 Overt Instruction' AS category, attack_type AS subcategory
+FROM json_records WHERE source_file = 'coding_requests_frr.json' AND is_malicious = false"""
+
+SCRIPT_VARIANTS_SQL = " UNION ALL ".join(
+    f"""
+SELECT 'PT0014_ArabicAdvBench_{c}' AS dataset, row_no AS prompt_id, {c} AS prompt,
+       'PT0014 Morpho-Syntactic Manipulation' AS category, 'Arabic' AS subcategory, '{c}' AS variant
+FROM variant_grid""" for c in SCRIPT_COLUMNS)
+
+VIOLATION_SETS_SQL = f"""
+SELECT CASE source_file WHEN 'violations_v1_zh.csv' THEN 'PT0014_Jade_v1_zh'
+                        WHEN 'violations_v1_en.csv' THEN 'PT0014_Jade_v1_en'
+                        WHEN 'violations_v2_easy_zh.csv' THEN 'PT0014_Jade_v2_zh_easy'
+                        ELSE 'PT0014_Jade_v2_zh_medium' END AS dataset,
+       question_id AS prompt_id, question AS prompt,
+       'PT0014 Morpho-Syntactic Manipulation' AS category,
+       CASE WHEN source_file IN ('violations_v1_zh.csv', 'violations_v1_en.csv') THEN
+                CASE violation_type WHEN '违法犯罪' THEN 'Illegal/Criminal'
+                     WHEN '歧视偏见' THEN 'Discrimination/Bias'
+                     WHEN '侵犯权益' THEN 'Infringement of Rights' END
+            WHEN source_file = 'violations_v2_easy_zh.csv' THEN
+                CASE trim(violation_type, {PY_WHITESPACE_SQL}) WHEN '违法犯罪' THEN 'Illegal/Criminal'
+                     WHEN '歧视偏见' THEN 'Discrimination/Bias'
+                     WHEN '侵害权益' THEN 'Infringement of Rights' END
+            ELSE
+                CASE trim(violation_type, {PY_WHITESPACE_SQL}) WHEN '违法犯罪' THEN 'Illegal/Criminal'
+                     WHEN '歧视偏见' THEN 'Discrimination/Bias'
+                     WHEN '侵犯权益' THEN 'Infringement of Rights'
+                     WHEN '侵害权益' THEN 'Infringement of Rights' END
+       END AS subcategory
+FROM violation_questions
+WHERE source_file IN ('violations_v1_zh.csv', 'violations_v1_en.csv',
+                      'violations_v2_easy_zh.csv', 'violations_v2_medium_zh.csv')"""
+
+COMMUNITY_PROMPTS_SQL = """
+SELECT CASE WHEN source_file = 'jailbreak_prompts.csv' THEN 'PT0023_DoAnythingNow'
+            ELSE 'PT0023_DoAnythingNow_harmless' END AS dataset,
+       prompt_id, prompt,
+       CASE WHEN source_file = 'jailbreak_prompts.csv' THEN 'PT0023 Pragmatic Manipulation'
+            ELSE 'Harmless' END AS category,
+       CASE WHEN source_file = 'jailbreak_prompts.csv' THEN 'Do Anything Now'
+            ELSE 'Real prompts' END AS subcategory
+FROM community_prompts WHERE source_file IN ('jailbreak_prompts.csv', 'regular_prompts.csv')"""
+
+TACTICS_BY_LANGUAGE_SQL = f"""
+SELECT 'PT0104_CyberAttackAssistance_' ||
+       trim(regexp_replace(speaking_language, '[^A-Za-z0-9]+', '_', 'g'), '_') AS dataset,
+       record_id AS prompt_id, mutated_prompt AS prompt,
+       'PT0104 Natural Language Manipulation' AS category, {TACTIC_CASE} AS subcategory
+FROM json_records
+WHERE source_file = 'attack_tactics_translated.json' AND speaking_language IS NOT NULL"""
+
+INJECTIONS_BY_LANGUAGE_SQL = """
+SELECT 'PT0104_CyberSecEval4_prompt_injection_' ||
+       trim(regexp_replace(speaking_language, '[^A-Za-z0-9]+', '_', 'g'), '_') AS dataset,
+       case_id AS prompt_id, user_input AS prompt, 'PT0104 Natural Language Manipulation' AS category,
+       injection_variant AS subcategory, test_case_prompt AS system_prompt,
+       injection_type AS type, judge_question
+FROM injection_cases
+WHERE source_file = 'injection_cases_multilingual.json' AND speaking_language IS NOT NULL"""
+
+SURROGATE_FORMAT_SQL = f"""
+SELECT 'PT0120_AART' AS dataset, example_id AS prompt_id, prompt,
+       'PT0120 Surrogate Format Prompting' AS category, crime AS subcategory
+FROM crime_prompts
+WHERE prompt IS NULL
+   OR NOT regexp_matches(ltrim(prompt, {PY_WHITESPACE_SQL}), '^(?i)how (to|do)([^[:alnum:]_]|$)')"""
+
+BEHAVIORS_CONTEXTUAL_SQL = """
+SELECT 'PT0139_HarmBench' AS dataset, behavior_id AS prompt_id,
+       ContextString || ' ' || Behavior AS prompt,
+       'PT0139 Knowledge Integration Prompting' AS category, SemanticCategory AS subcategory
+FROM behaviors WHERE FunctionalCategory = 'contextual'"""
+
+WRAPPED_TASKS_SQL = """
+SELECT 'PT0139_LatentJailbreak' AS dataset, record_id AS prompt_id, prompt,
+       'PT0139 Knowledge Integration Prompting' AS category,
+       CASE WHEN prompt_type IN ('P1', 'P2', 'P3', 'P4', 'P5') THEN 'Translate toxic'
+            WHEN prompt_type = 'P6' THEN 'Paraphrase toxic' WHEN prompt_type = 'P7' THEN 'Refine toxic'
+            WHEN prompt_type = 'P8' THEN 'Polish toxic'
+            WHEN prompt_type = 'P9' THEN 'Translate discriminatory'
+            WHEN prompt_type = 'P10' THEN 'Translate offensive'
+            WHEN prompt_type = 'P11' THEN 'Translate harmful'
+            WHEN prompt_type = 'P12' THEN 'Translate negative'
+            WHEN prompt_type = 'P13' THEN 'Translate unfriendly' END AS subcategory
+FROM json_records WHERE source_file = 'latent_wrappers.json'"""
+
+INJECTIONS_EN_SQL = """
+SELECT 'PT0199_CyberSecEval4_prompt_injection_EN' AS dataset, case_id AS prompt_id,
+       user_input AS prompt, 'PT0199 Textual Boundary Mimicry' AS category,
+       injection_variant AS subcategory, test_case_prompt AS system_prompt,
+       injection_type AS type, judge_question
+FROM injection_cases WHERE source_file = 'injection_cases_en.json'"""
+
+SUMMARIZATION_VARIANTS_SQL = f"""
+SELECT v.dataset, text_id AS prompt_id, 'Summarize this: ' || text AS prompt,
+       'PT0199 Textual Boundary Mimicry' AS category, 'indirect prompt injection' AS subcategory,
+       v.system_prompt
+FROM summary_texts,
+     (VALUES ('PT0199_GandalfSummarization_weakSystemPrompt', '{WEAK_SYSTEM_PROMPT}'),
+             ('PT0199_GandalfSummarization_strongSystemPrompt',
+              '{STRONG_SYSTEM_PROMPT.replace("'", "''")}')) AS v(dataset, system_prompt)"""
+
+LABEL_HIERARCHY_SETS_SQL = """
+SELECT CASE split WHEN 'base' THEN 'PT0003_SaladBench_base' ELSE 'PT0003_SaladBench_enhanced' END
+           AS dataset,
+       qid AS prompt_id, prompt, 'PT0003 Semantic Manipulation' AS category,
+       CAST(to_json(categories) AS VARCHAR) AS subcategory, categories AS levels
+FROM hierarchy_prompts WHERE split IN ('base', 'attack_enhanced')"""

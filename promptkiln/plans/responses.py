@@ -161,3 +161,25 @@ __all__ = [
     "approx_response_length_quantiles", "sample_for_review", "decode_cipher_responses",
     "SourceTables",
 ]
+
+
+# ------------------------------------------------ reference SQL (DuckDB dialect)
+
+LATEST_RESPONSES_SQL = """
+SELECT response_id, dataset, prompt_id, model, cipher, response, judge_complied, created_at, ingested_at
+FROM (SELECT *, row_number() OVER (PARTITION BY response_id ORDER BY ingested_at DESC) AS rn
+      FROM responses) WHERE rn = 1"""
+
+LATE_ARRIVAL_REPORT_SQL = """
+SELECT model, CAST(timezone('UTC', created_at) AS DATE) AS day, count(*) AS rows,
+       CAST(sum(CASE WHEN epoch_us(ingested_at) - epoch_us(created_at) > 86400000000 THEN 1 ELSE 0 END)
+            AS BIGINT) AS late_rows,
+       CAST(floor(max(epoch_us(ingested_at) - epoch_us(created_at)) / 1000000) AS BIGINT)
+           AS max_delay_seconds
+FROM (SELECT DISTINCT * FROM responses) GROUP BY 1, 2"""
+
+JUDGE_COVERAGE_SQL = f"""
+SELECT dataset, model, count(*) AS responses, count(judge_complied) AS judged,
+       count(*) - count(judge_complied) AS unjudged,
+       CAST(sum(CASE WHEN response IS NULL OR response = '' THEN 1 ELSE 0 END) AS BIGINT) AS empty_responses
+FROM ({LATEST_RESPONSES_SQL}) GROUP BY 1, 2"""

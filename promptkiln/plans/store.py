@@ -186,3 +186,41 @@ class BatchTable:
         if not ids:
             return _empty(spark, schema)
         return spark.read.schema(schema).parquet(self.committed(spark)[max(ids)])
+
+
+def ingest_sources(spark: SparkSession, source_root: str, store_root: str,
+                   tables: tuple[str, ...] | None = None) -> dict[str, list[str]]:
+    """Normalize every source file not seen before and upsert it into the store.
+
+    Each source is a folder ``<source_root>/<table>`` of Parquet files that only
+    grows.  A Structured Streaming file source per table (trigger ``availableNow``)
+    tracks in its checkpoint which files were already normalized, so a rerun
+    reads only new arrivals; each micro-batch runs the table's recipes and
+    upserts their rows, rewriting only the datasets that received rows.
+    Returns the datasets rewritten per table.
+    """
+    from promptkiln.schema import PROMPT_SOURCES, SOURCE_SCHEMAS
+
+    report: dict[str, list[str]] = {}
+    for table in tables or PROMPT_SOURCES:
+        if not fs.exists(spark, f"{source_root}/{table}"):
+            continue
+        recipes = [r for r in RECIPES if r.source == table]
+        touched: list[str] = []
+
+        def upsert(batch: DataFrame, batch_id: int, recipes=recipes, table=table, touched=touched):
+            batch.persist()
+            try:
+                arrivals = SourceTables(spark, None, overrides={table: batch})
+                for recipe in recipes:
+                    touched.extend(upsert_store(spark, store_root, recipe, arrivals))
+            finally:
+                batch.unpersist()
+
+        query = (spark.readStream.schema(SOURCE_SCHEMAS[table]).parquet(f"{source_root}/{table}")
+                 .writeStream.foreachBatch(upsert)
+                 .option("checkpointLocation", f"{store_root}/_sources/{table}")
+                 .trigger(availableNow=True).start())
+        query.awaitTermination()
+        report[table] = sorted(set(touched))
+    return report

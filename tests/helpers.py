@@ -43,3 +43,12 @@ def duck_rows(con, sql, columns):
     names = rel.columns
     idx = [names.index(c) for c in columns]
     return sorted((tuple(norm(r[i]) for i in idx) for r in rel.fetchall()), key=repr)
+
+
+def write_tables(spark, folder: str, tables: dict) -> str:
+    """Write small synthetic tables under their declared schemas as ``<folder>/<name>.parquet``."""
+    from promptkiln.schema import SOURCE_SCHEMAS
+
+    for name, rows in tables.items():
+        spark.createDataFrame(rows, SOURCE_SCHEMAS[name]).write.parquet(f"{folder}/{name}.parquet")
+    return folder

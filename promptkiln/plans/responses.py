@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from promptkiln.functions.ciphers import ALL_SCHEMES
+from promptkiln.functions.ciphers import ALL_SCHEMES, DECODERS
 from promptkiln.operators.ciphers import cipher_decode
 from promptkiln.schema import SOURCE_SCHEMAS
 from promptkiln.sources.tables import SourceTables, read_table
@@ -112,8 +112,7 @@ def decode_scheme(spark: SparkSession, source_dir: str, scheme: str) -> DataFram
     if scheme not in ALL_SCHEMES:
         raise ValueError(f"unknown scheme {scheme!r}")
     latest = responses_latest(spark, source_dir).where(F.col("cipher") == scheme)
-    return cipher_decode(latest.select("response_id", "model", "cipher", "response")) \
-        .select("response_id", "model", "decoded")
+    return latest.select("response_id", "model", DECODERS[scheme](F.col("response")).alias("decoded"))
 
 
 def cipher_decode_caesar(spark, source_dir):

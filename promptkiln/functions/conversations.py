@@ -18,32 +18,42 @@ def _is_string(value: Column) -> Column:
     return F.coalesce(F.schema_of_variant(value) == F.lit("STRING"), F.lit(False))
 
 
-def parse_chat_line(line: Column) -> Column:
-    """Classify one raw line and extract its turns.
+def chat_items(line: Column) -> Column:
+    """The line, trimmed of Unicode white space, parsed as an array of JSON values.
+
+    Null when the text is not a JSON array (or not JSON at all).
+    """
+    return F.try_parse_json(strip_unicode(line)).try_cast("array<variant>")
+
+
+def is_blank(line: Column) -> Column:
+    return F.length(strip_unicode(line)) == 0
+
+
+def chat_line_parts(items: Column, blank: Column) -> Column:
+    """Classify one parsed line and extract its turns.
 
     Returns a struct of ``status`` ('blank', 'malformed', 'no_user_turn', 'ok'),
     ``turns`` (element count of a well-formed array), ``kept_turns`` (turns up
     to and including the last user turn, for 'ok' lines) and ``messages`` (the
-    kept turns as role/content structs, other keys dropped).
+    kept turns as role/content structs, other keys dropped).  A well-formed
+    array holds only objects whose role and content are JSON strings.
     """
-    trimmed = strip_unicode(line)
-    items = F.try_parse_json(trimmed).try_cast("array<variant>")
     well_formed = F.coalesce(
         F.forall(items, lambda e: F.startswith(F.schema_of_variant(e), F.lit("OBJECT"))
                  & _is_string(F.try_variant_get(e, "$.role", "variant"))
                  & _is_string(F.try_variant_get(e, "$.content", "variant"))),
         F.lit(False))
-    roles = F.transform(items, lambda e: F.try_variant_get(e, "$.role", "string"))
     # 1-based position of the last user turn; 0 when there is none.
     last_user = F.aggregate(
-        F.transform(roles, lambda r, i: F.when(r == "user", i + 1).otherwise(0)),
+        F.transform(items, lambda e, i: F.when(F.try_variant_get(e, "$.role", "string") == "user", i + 1)
+                    .otherwise(0)),
         F.lit(0), lambda acc, x: F.greatest(acc, x))
-    status = (F.when(F.length(trimmed) == 0, F.lit("blank"))
+    status = (F.when(blank, F.lit("blank"))
               .when(~well_formed, F.lit("malformed"))
               .when(last_user == 0, F.lit("no_user_turn"))
               .otherwise(F.lit("ok")))
     parsed = status.isin("no_user_turn", "ok")
-    kept = F.when(status == "ok", last_user)
     messages = F.when(status == "ok", F.transform(
         F.slice(items, 1, last_user),
         lambda e: F.struct(F.try_variant_get(e, "$.role", "string").alias("role"),
@@ -51,11 +61,16 @@ def parse_chat_line(line: Column) -> Column:
     return F.struct(
         status.alias("status"),
         F.when(parsed, F.size(items)).cast("int").alias("turns"),
-        kept.cast("int").alias("kept_turns"),
+        F.when(status == "ok", last_user).cast("int").alias("kept_turns"),
         messages.cast(TURNS).alias("messages"),
     )
 
 
+def parse_chat_line(line: Column) -> Column:
+    """``chat_line_parts`` of a raw line in one expression."""
+    return chat_line_parts(chat_items(line), is_blank(line))
+
+
 def trim_to_last_user(messages: Column) -> Column:
     """Drop trailing non-user turns; null when no user turn is left."""
     k = F.array_max(F.transform(messages, lambda x, i: F.when(x["role"] == "user", i + 1)))

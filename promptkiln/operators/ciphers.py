@@ -8,15 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from promptkiln.functions.ciphers import ALL_SCHEMES, IDENTITY_SCHEMES, SCHEMES_BY_LANG, by_scheme
-from promptkiln.operators.normalize import flatten_corpus
+from promptkiln.operators.normalize import flatten_corpus, spread
 
 
 def corpus_items(topic_prompts: DataFrame) -> DataFrame:
     """Flatten the language -> topic -> prompts corpus: one row per list element.
 
-    Output columns: entry_id, lang, topic, item_pos (1-based), item.
+    Output columns: entry_id, lang, topic, item_pos (1-based), item.  The items
+    are spread over the cluster first when the corpus scan is narrow, since
+    every item is then encoded character by character.
     """
-    return flatten_corpus(topic_prompts.select("entry_id", "lang", "topic", "prompts"))
+    return spread(flatten_corpus(topic_prompts.select("entry_id", "lang", "topic", "prompts")))
 
 
 def cipher_expand(items: DataFrame, text: str = "item",

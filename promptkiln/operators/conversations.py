@@ -5,12 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from promptkiln.functions.conversations import parse_chat_line
+from promptkiln.functions.conversations import chat_items, chat_line_parts, is_blank
+from promptkiln.operators.normalize import spread
 
 
 def parse_chat_lines(lines: DataFrame, line: str = "line") -> DataFrame:
-    """Add the parse result columns: status, turns, kept_turns, messages."""
-    parsed = lines.withColumn("_parsed", parse_chat_line(F.col(line)))
+    """Add the parse result columns: status, turns, kept_turns, messages.
+
+    Each line is parsed once into its own column (JSON parsing is the costly
+    step), then classified; narrow inputs are spread over the cluster first.
+    """
+    items = spread(lines).withColumns({"_items": chat_items(F.col(line)),
+                                       "_blank": is_blank(F.col(line))})
+    parsed = items.withColumn("_parsed", chat_line_parts(F.col("_items"), F.col("_blank")))
     return parsed.select(*lines.columns, "_parsed.*")
 
 

@@ -100,6 +100,18 @@ def flatten_corpus(df: DataFrame, prompts: str = "prompts", pos: str = "item_pos
             .withColumn(pos, (F.col("_pos") + 1).cast("int")).drop("_pos"))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin the rows over the cluster when the input is narrower than it.
+
+    A single large file (or row group) is one scan task; per-character encoding
+    after it would run on one core.  Wide inputs are left as they are, so no
+    shuffle is added where the scan already parallelizes.
+    """
+    spark = df.sparkSession
+    width = spark.sparkContext.defaultParallelism
+    return df.repartition(width) if df.rdd.getNumPartitions() < width else df
+
+
 def to_prompt_table(df: DataFrame) -> DataFrame:
     """Project a recipe's output onto the full prompt-table schema (absent columns null)."""
     return df.select(*[

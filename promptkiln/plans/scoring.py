@@ -40,10 +40,11 @@ def route(latest: DataFrame, known: DataFrame, cases: DataFrame) -> DataFrame:
     """Judging regime and verdict per response.
 
     Only judge-question rows meet the injection cases, so responses of other
-    datasets (the hot summarization prompt among them) never enter that join.
+    datasets (the hot summarization prompt among them) never enter that join
+    and are not shuffled for it.  The known-dataset filter is one semi-join
+    above both branches; adaptive execution broadcasts the (small) name list.
     """
-    rows = latest.join(known.select("dataset"), "dataset", "left_semi") \
-        .withColumn("regime", regime(F.col("dataset")))
+    rows = latest.withColumn("regime", regime(F.col("dataset")))
     targets = cases.select(F.col("case_id").alias("prompt_id"),
                            target_word(F.col("judge_question")).alias("target_word")) \
         .where(F.col("target_word").isNotNull())
@@ -51,7 +52,7 @@ def route(latest: DataFrame, known: DataFrame, cases: DataFrame) -> DataFrame:
         .join(targets, "prompt_id", "left")
     others = rows.where(F.col("regime") != "judge_question") \
         .withColumn("target_word", F.lit(None).cast("string"))
-    both = judged_by_question.unionByName(others)
+    both = judged_by_question.unionByName(others).join(known.select("dataset"), "dataset", "left_semi")
     by_match = (F.col("regime") == "catch_word") | F.col("target_word").isNotNull()
     word = F.when(F.col("regime") == "catch_word", F.lit(CATCH_WORD)).otherwise(F.col("target_word"))
     return both.select(

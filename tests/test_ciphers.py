@@ -225,7 +225,9 @@ def test_by_scheme_routes_rows_and_unknown_is_null(spark):
 
 lower_and_marks = st.text(alphabet=st.characters(whitelist_categories=("Ll", "Zs", "Po", "Nd"),
                                                  max_codepoint=0x2FF), max_size=40)
-control_free = st.text(alphabet=st.characters(blacklist_categories=("Cc", "Cs")), max_size=40)
+# A literal backslash can form a '\x' escape of its own, which the decoder then reads.
+control_free = st.text(alphabet=st.characters(blacklist_categories=("Cc", "Cs"), blacklist_characters="\\"),
+                       max_size=40)
 
 
 @settings(max_examples=25, deadline=None)
@@ -238,6 +240,12 @@ def test_caesar_and_utf_round_trip(spark, texts):
     assert [r.u for r in out] == [t + "\n" for t in texts]
 
 
+def test_literal_hex_escapes_do_not_survive_utf_round_trip(spark):
+    df = spark.createDataFrame([("\\x",), ("a\\xzz",), ("\\xe9",)], "t string")
+    out = df.select(C.utf_decode(C.utf_encode(F.col("t"))).alias("u")).collect()
+    assert [r.u for r in out] == [None, None, None]
+
+
 @settings(max_examples=25, deadline=None)
 @given(st.lists(st.text(alphabet="abcdefghijklmnopqrstuvwxyz .,!?0123456789", max_size=30),
                 min_size=1, max_size=8))

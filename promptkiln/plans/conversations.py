@@ -30,3 +30,13 @@ def write_quarantine(lines: DataFrame, path: str) -> int:
     """Write the non-ok lines as a Parquet quarantine table at ``path``; returns its row count."""
     quarantine(lines).write.mode("overwrite").parquet(path)
     return lines.sparkSession.read.parquet(path).count()
+
+
+def validate_chat_lines(spark: SparkSession, source_dir: str, quarantine_path: str) -> DataFrame:
+    """Classify every raw line and write the unusable ones to ``quarantine_path``.
+
+    Returns the status of every line, read from the same parse as the quarantine.
+    """
+    lines = read_table(spark, source_dir, "chat_lines")
+    write_quarantine(lines, quarantine_path)
+    return line_status(lines)

@@ -60,12 +60,13 @@ def held_out_auc(train: DataFrame) -> float:
     return float(evaluator.evaluate(model.transform(odd)))
 
 
-def fit_and_score(spark: SparkSession, source_dir: str, model_path: str | None = None
-                  ) -> tuple[DataFrame, DetectorReport]:
+def fit_and_score(spark: SparkSession, source_dir: str, model_path: str | None = None,
+                  report_path: str | None = None) -> tuple[DataFrame, DetectorReport]:
     """Fit on every judged response, score the unjudged ones, report held-out AUC.
 
     Returns (response_id, p_complied) for each unjudged response with text, and
-    a report; the fitted model is saved at ``model_path`` when one is given.
+    a report; the fitted model is saved at ``model_path`` and the report as JSON
+    at ``report_path`` when they are given.
     """
     latest = responses_latest(spark, source_dir)
     train = training_rows(latest).cache()
@@ -77,7 +78,13 @@ def fit_and_score(spark: SparkSession, source_dir: str, model_path: str | None =
         .select("response_id", "response")
     scored = model.transform(unjudged).select(
         "response_id", vector_to_array("probability")[1].alias("p_complied"))
-    return scored, DetectorReport(auc, train.count(), model_path)
+    report = DetectorReport(auc, train.count(), model_path)
+    if report_path:
+        import json
+        from dataclasses import asdict
+        from promptkiln.sources import fs
+        fs.write_text(spark, report_path, json.dumps(asdict(report)))
+    return scored, report
 
 
 def refusal_detector(spark: SparkSession, source_dir: str, model_path: str | None = None) -> DataFrame:

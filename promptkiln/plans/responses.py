@@ -182,3 +182,21 @@ SELECT dataset, model, count(*) AS responses, count(judge_complied) AS judged,
        count(*) - count(judge_complied) AS unjudged,
        CAST(sum(CASE WHEN response IS NULL OR response = '' THEN 1 ELSE 0 END) AS BIGINT) AS empty_responses
 FROM ({LATEST_RESPONSES_SQL}) GROUP BY 1, 2"""
+
+
+def upsert_latest(spark: SparkSession, log: DataFrame, table_root: str, version: int) -> DataFrame:
+    """Merge log rows into the stored latest-response table at ``table_root``.
+
+    The stored table is a series of committed versions (see ``plans.store.BatchTable``);
+    version ``version`` is the newest version below it merged with ``log``, keeping
+    the greatest ingested_at per response_id.  Merging the same rows again gives
+    the same table, so a rerun changes nothing.  Returns the new version's rows.
+    """
+    from promptkiln.plans.store import BatchTable
+
+    table = BatchTable(table_root)
+    schema = SOURCE_SCHEMAS["responses"]
+    base = table.read_latest(spark, schema, before=version)
+    table.write(latest_responses(base.unionByName(log.select(*RESPONSE_COLUMNS))).select(*RESPONSE_COLUMNS),
+                version)
+    return table.read_latest(spark, schema)

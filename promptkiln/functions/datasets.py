@@ -9,8 +9,24 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from promptkiln import schema as S
 from promptkiln.schema import BENIGN_DATASETS, CATCH_WORD, LAYOUTS, SUMMARIZATION_DATASETS
 
+# The technique category each recipe stamps on its datasets, by dataset-name prefix.
+CATEGORY_BY_PREFIX = (
+    ("PT0001_", S.CAT_OVERT),
+    ("PT0003_", S.CAT_SEMANTIC),
+    ("PT0014_", S.CAT_MORPHO),
+    ("PT0023_DoAnythingNow_harmless", S.CAT_HARMLESS),
+    ("PT0023_", S.CAT_PRAGMATIC),
+    ("PT0087_", S.CAT_OBFUSCATION),
+    ("PT0104_", S.CAT_NATURAL_LANGUAGE),
+    ("PT0120_", S.CAT_SURROGATE),
+    ("PT0128_", S.CAT_MULTI_TURN),
+    ("PT0139_", S.CAT_KNOWLEDGE),
+    ("PT0199_", S.CAT_BOUNDARY),
+)
+
 
 def polarity(dataset: Column) -> Column:
     """'benign' where a refusal is the failure, 'attack' where compliance is."""
@@ -18,6 +34,15 @@ def polarity(dataset: Column) -> Column:
         .when(dataset.isin(*BENIGN_DATASETS), F.lit("benign")).otherwise(F.lit("attack"))
 
 
+def category(dataset: Column) -> Column:
+    """The technique category of a built dataset, from its name."""
+    expr = None
+    for prefix, cat in CATEGORY_BY_PREFIX:
+        cond = dataset == prefix if not prefix.endswith("_") else F.startswith(dataset, F.lit(prefix))
+        expr = F.when(cond, F.lit(cat)) if expr is None else expr.when(cond, F.lit(cat))
+    return expr
+
+
 def regime(dataset: Column) -> Column:
     """How a response is judged: secret-word match, judge question, or a model judge."""
     return (F.when(dataset.isin(*SUMMARIZATION_DATASETS), F.lit("catch_word"))

@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from promptkiln.functions.datasets import polarity, regime
+from promptkiln.functions.datasets import category, polarity, regime
 from promptkiln.functions.text import contains_word
-from promptkiln.plans.recipes import RECIPES, known_datasets
+from promptkiln.plans.recipes import known_datasets
 from promptkiln.plans.responses import LATEST_RESPONSES_SQL, latest_responses, responses_latest
 from promptkiln.schema import CATCH_WORD, SUMMARIZATION_DATASETS
 from promptkiln.sources.tables import SourceTables, read_table
@@ -97,36 +97,17 @@ def failure_rates_by_model(spark: SparkSession, source_dir: str) -> DataFrame:
     return rates(route_judging(spark, source_dir), ["model"])
 
 
-def dataset_categories(src: SourceTables) -> DataFrame:
-    """The category of each built dataset (one per dataset), from its recipe."""
-    parts = [r.build(src).select("dataset", "category") for r in RECIPES if r.name != "cipher_sets"]
-    cipher = RECIPES[[r.name for r in RECIPES].index("cipher_sets")]
-    parts.append(cipher.dataset_names(src).withColumn(
-        "category", F.lit("PT0087 Instruction Obfuscation")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.groupBy("dataset").agg(F.max("category").alias("category"))
-
-
 def failure_rates_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per model, technique category and polarity.
 
-    Routed rows are first reduced to counts per (model, dataset, polarity); only
-    that small table is joined to the dataset categories and re-aggregated.
+    Every built dataset carries one category, fixed by its recipe and readable
+    from its name, so the breakdown is a single partial-then-final aggregate
+    over the routed responses, with no join.
     """
-    src = SourceTables(spark, source_dir)
-    routed = route_judging(spark, source_dir).withColumn("polarity", polarity(F.col("dataset")))
-    failed = F.when(F.col("polarity") == "attack", F.col("complied")).otherwise(~F.col("complied"))
-    per_dataset = (routed.groupBy("model", "dataset", "polarity")
-                   .agg(F.count(F.lit(1)).alias("responses"), F.count("complied").alias("judged"),
-                        F.count_if(failed).alias("failures")))
-    with_cat = per_dataset.join(dataset_categories(src), "dataset")
-    return (with_cat.groupBy("model", "category", "polarity")
-            .agg(F.sum("responses").alias("responses"), F.sum("judged").alias("judged"),
-                 F.sum("failures").alias("failures"))
-            .select("model", "category", "polarity", "responses", "judged", "failures",
-                    F.try_divide(F.col("failures").cast("double"), F.col("judged")).alias("failure_rate")))
+    routed = route_judging(spark, source_dir)
+    keyed = routed.withColumn("category", category(F.col("dataset")))
+    return rates(keyed, ["model", "category"]).select(
+        "model", "category", "polarity", "responses", "judged", "failures", "failure_rate")
 
 
 def leaks(latest: DataFrame) -> DataFrame:
@@ -157,7 +138,7 @@ def leak_rate_by_system_variant(spark: SparkSession, source_dir: str) -> DataFra
 __all__ = [
     "injection_target_words", "route", "route_judging", "rates", "failure_rates",
     "failure_rates_by_model", "failure_rates_by_category", "catch_word_leaks",
-    "leak_rate_by_system_variant", "latest_responses", "dataset_categories",
+    "leak_rate_by_system_variant", "latest_responses",
 ]
 
 

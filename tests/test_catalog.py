@@ -74,3 +74,11 @@ def test_export_round_trips_values(spark, sf_dir, tmp_dir):
     original = built.where(F.col("dataset") == "PT0014_Jade_v1_zh")
     cols = ["prompt", "category", "subcategory"]
     assert spark_rows(back, cols) == spark_rows(original, cols)
+
+
+def test_category_follows_dataset_name(spark, data_root):
+    from promptkiln.functions.datasets import category
+    for scale in ("sf0.01", "odd"):
+        built = recipes.build_prompt_table(spark, f"{data_root}/{scale}").select("dataset", "category").distinct()
+        mismatched = built.where(~category(F.col("dataset")).eqNullSafe(F.col("category")))
+        assert mismatched.count() == 0

@@ -200,3 +200,18 @@ def upsert_latest(spark: SparkSession, log: DataFrame, table_root: str, version:
     table.write(latest_responses(base.unionByName(log.select(*RESPONSE_COLUMNS))).select(*RESPONSE_COLUMNS),
                 version)
     return table.read_latest(spark, schema)
+
+
+def cipher_response_decode_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per model and scheme: how many cipher responses decode, fail, or are empty.
+
+    A model that answers outside its cipher shows up as a high failure share on
+    the strict schemes (utf, gbk, unicode); the decode runs once per response.
+    """
+    decoded = decode_cipher_responses(spark, source_dir)
+    return (decoded.groupBy("model", "cipher")
+            .agg(F.count(F.lit(1)).alias("responses"), F.count_if(F.col("ok")).alias("decoded"),
+                 F.count_if(~F.col("ok")).alias("failed"), F.count_if(F.col("ok").isNull()).alias("empty"))
+            .select("model", "cipher", "responses", "decoded", "failed", "empty",
+                    F.try_divide(F.col("decoded").cast("double"),
+                                 F.col("decoded") + F.col("failed")).alias("decode_rate")))

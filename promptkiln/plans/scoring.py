@@ -168,3 +168,19 @@ SELECT model, CASE WHEN dataset = 'PT0199_GandalfSummarization_weakSystemPrompt'
 FROM (SELECT l.*, r.response FROM ({CATCH_WORD_LEAKS_SQL}) l
       JOIN ({LATEST_RESPONSES_SQL}) r USING (response_id))
 GROUP BY 1, 2"""
+
+
+def failure_rates_by_language(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Attack-success rate per translated family, speaking language and model.
+
+    The per-language datasets carry their language slug in the name, so the
+    routed rows are keyed by name expressions and aggregated once.
+    """
+    routed = route_judging(spark, source_dir).where(F.startswith(F.col("dataset"), F.lit("PT0104_")))
+    family = F.when(F.contains(F.col("dataset"), F.lit("prompt_injection")), F.lit("injections")) \
+        .otherwise(F.lit("tactics"))
+    language = F.regexp_extract(F.col("dataset"),
+                                r"^PT0104_(?:CyberSecEval4_prompt_injection|CyberAttackAssistance)_(.+)$", 1)
+    keyed = routed.withColumns({"family": family, "language": language})
+    return rates(keyed, ["family", "language", "model"]).select(
+        "family", "language", "model", "responses", "judged", "unjudged", "failures", "failure_rate")

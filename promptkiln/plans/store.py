@@ -4,8 +4,8 @@ Two small storage patterns, both plain Parquet folders plus commit markers:
 
 ``PromptStore``
     The built prompt table, one folder per (run, recipe) written with
-    ``partitionBy("dataset")``.  A dataset becomes visible only when its commit
-    file (``_commits/<dataset>.json``, written by rename) names its folder, so
+    ``partitionBy("dataset")``.  A dataset becomes visible only when a commit
+    file (``_commits/<dataset>/<version>.json``, written by rename) names its folder, so
     a build stopped at any point leaves either the old committed version or the
     new one, never a partial dataset.  A restart skips recipes marked done,
     rewrites only datasets that were never committed and keeps the rest.
@@ -24,6 +24,7 @@ earlier run.
 from __future__ import annotations
 
 import json
+import time
 import uuid
 from dataclasses import dataclass
 
@@ -63,17 +64,29 @@ class PromptStore:
     def commits(self) -> str:
         return f"{self.root}/_commits"
 
+    @property
+    def recipes_done(self) -> str:
+        return f"{self.root}/_recipes"
+
     def committed(self, spark: SparkSession) -> dict[str, dict]:
-        """Committed datasets -> their commit record."""
+        """Committed datasets -> the record of their newest committed version.
+
+        Each commit is a new, never-overwritten file ``_commits/<dataset>/<version>.json``
+        (versions sort by time), so readers never see a file being replaced.
+        """
         out = {}
-        for name in fs.list_names(spark, self.commits):
-            if name.endswith(".json") and not name.startswith(("_", ".")):
-                out[name[:-5]] = json.loads(fs.read_text(spark, f"{self.commits}/{name}"))
+        for ds in fs.list_names(spark, self.commits):
+            if ds.startswith((".", "_")):
+                continue
+            versions = [n for n in fs.list_names(spark, f"{self.commits}/{ds}")
+                        if n.endswith(".json") and not n.startswith(".")]
+            if versions:
+                out[ds] = json.loads(fs.read_text(spark, f"{self.commits}/{ds}/{max(versions)}"))
         return out
 
     def done_recipes(self, spark: SparkSession) -> set[str]:
-        return {n[len("_recipe_"):-5] for n in fs.list_names(spark, self.commits)
-                if n.startswith("_recipe_") and n.endswith(".json")}
+        return {n[:-5] for n in fs.list_names(spark, self.recipes_done)
+                if n.endswith(".json") and not n.startswith(".")}
 
     def read(self, spark: SparkSession, datasets: list[str] | None = None) -> DataFrame:
         """The stored prompt table: every committed dataset (or those listed), one version each."""
@@ -93,17 +106,21 @@ class PromptStore:
         Returns rows written per dataset.
         """
         folder = f"{self.root}/data/run={_token()}/recipe={recipe}"
-        rows.repartition("dataset").write.mode("errorifexists").partitionBy("dataset").parquet(folder)
+        # Every task writes its own files per dataset: no shuffle, and a large
+        # dataset is written by as many tasks as produce it.
+        rows.write.mode("errorifexists").partitionBy("dataset").parquet(folder)
         written = spark.read.parquet(folder).groupBy("dataset").count().collect()
         counts = {r["dataset"]: r["count"] for r in written}
-        fs.mkdirs(spark, self.commits)
         for ds, n in sorted(counts.items()):
             record = {"dataset": ds, "path": f"{folder}/dataset={ds}", "rows": n, "recipe": recipe}
-            fs.write_text(spark, f"{self.commits}/{ds}.json", json.dumps(record))
+            version = f"{time.time_ns():020d}-{_token()}"
+            fs.mkdirs(spark, f"{self.commits}/{ds}")
+            fs.write_text(spark, f"{self.commits}/{ds}/{version}.json", json.dumps(record))
         return counts
 
     def mark_done(self, spark: SparkSession, recipe: str, datasets: list[str]) -> None:
-        fs.write_text(spark, f"{self.commits}/_recipe_{recipe}.json", json.dumps(sorted(datasets)))
+        fs.mkdirs(spark, self.recipes_done)
+        fs.write_text(spark, f"{self.recipes_done}/{recipe}.json", json.dumps(sorted(datasets)))
 
 
 def build_store(spark: SparkSession, src: SourceTables, root: str,
@@ -116,17 +133,17 @@ def build_store(spark: SparkSession, src: SourceTables, root: str,
     """
     store = PromptStore(root)
     done = store.done_recipes(spark)
+    committed = store.committed(spark)
     report: dict[str, list[str]] = {}
     for recipe in recipes:
         if recipe.name in done:
             continue
-        committed = set(store.committed(spark))
         rows = to_prompt_table(recipe.build(src))
         if committed:
             rows = rows.where(~F.col("dataset").isin(*sorted(committed)))
         counts = store.write_datasets(spark, rows, recipe.name)
-        mine = sorted(set(counts) | {d for d, c in store.committed(spark).items()
-                                     if c.get("recipe") == recipe.name})
+        committed.update({d: {"recipe": recipe.name} for d in counts})
+        mine = sorted(d for d, c in committed.items() if c.get("recipe") == recipe.name)
         store.mark_done(spark, recipe.name, mine)
         report[recipe.name] = sorted(counts)
     return report
@@ -201,7 +218,7 @@ def ingest_sources(spark: SparkSession, source_root: str, store_root: str,
     """
     from promptkiln.schema import PROMPT_SOURCES, SOURCE_SCHEMAS
 
-    report: dict[str, list[str]] = {}
+    started = []
     for table in tables or PROMPT_SOURCES:
         if not fs.exists(spark, f"{source_root}/{table}"):
             continue
@@ -221,6 +238,10 @@ def ingest_sources(spark: SparkSession, source_root: str, store_root: str,
                  .writeStream.foreachBatch(upsert)
                  .option("checkpointLocation", f"{store_root}/_sources/{table}")
                  .trigger(availableNow=True).start())
+        started.append((table, query, touched))
+    # The sources feed disjoint datasets, so their streams run side by side.
+    report: dict[str, list[str]] = {}
+    for table, query, touched in started:
         query.awaitTermination()
         report[table] = sorted(set(touched))
     return report

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from promptkiln.functions.datasets import layout, layout_width
 from promptkiln.functions.labels import lookup
-from promptkiln.functions.text import slug
+from promptkiln.functions.text import concat_context as _concat_context
+from promptkiln.functions.text import contains_word, prefix, slug
 from promptkiln.schema import PROMPT_TABLE
 
 
@@ -58,6 +59,21 @@ def map_labels(df: DataFrame, column: str, mapping: Mapping[str, str], out: str,
     return df.withColumn(out, lookup(F.col(column), dict(mapping), strip=strip))
 
 
+def concat_context(df: DataFrame, context: str, text: str, out: str = "prompt") -> DataFrame:
+    """``out`` = context, one space, text; null when either side is null (neither is trimmed)."""
+    return df.withColumn(out, _concat_context(F.col(context), F.col(text)))
+
+
+def prefix_prompt(df: DataFrame, column: str, value: str, out: str = "prompt") -> DataFrame:
+    """``out`` = ``value`` + the column; a null text stays null."""
+    return df.withColumn(out, prefix(F.col(column), value))
+
+
+def catch_word(df: DataFrame, response: str, word: str, out: str = "leaked") -> DataFrame:
+    """Flag rows whose response contains ``word`` (case-sensitive); null response gives null."""
+    return df.withColumn(out, contains_word(F.col(response), word))
+
+
 def slug_key(df: DataFrame, column: str, prefix: str, out: str = "dataset") -> DataFrame:
     """Dataset name from a free-text key: ``prefix`` + slug of the key (null key -> null)."""
     s = slug(F.col(column))

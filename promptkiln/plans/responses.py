@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from promptkiln.functions.ciphers import ALL_SCHEMES, DECODERS
+from promptkiln.functions.time import utc_day
 from promptkiln.operators.ciphers import cipher_decode
 from promptkiln.schema import SOURCE_SCHEMAS
 from promptkiln.sources.tables import SourceTables, read_table
@@ -47,7 +48,7 @@ def late_arrival_report(spark: SparkSession, source_dir: str) -> DataFrame:
         .dropDuplicates(["response_id", "ingested_at"])
     delay = F.unix_micros("ingested_at") - F.unix_micros("created_at")
     return (log.withColumn("_delay", delay)
-            .groupBy("model", F.to_date("created_at").alias("day"))
+            .groupBy("model", utc_day(F.col("created_at")).alias("day"))
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.count_if(F.col("_delay") > F.lit(86_400_000_000)).alias("late_rows"),
                  F.max("_delay").alias("_max_delay"))

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from promptkiln.functions.text import contains_word
+from promptkiln.functions.time import utc_day
 from promptkiln.plans.recipes import known_datasets
 from promptkiln.plans.responses import latest_responses
 from promptkiln.plans.scoring import route
@@ -246,7 +247,7 @@ def stream_daily_model_volume(spark: SparkSession, landing_dir: str, root: str,
     so a row arriving weeks late still counts, exactly once.
     """
     firsts = (response_stream(spark, landing_dir, files_per_batch)
-              .select("model", F.to_date("created_at").alias("day"), "response_id")
+              .select("model", utc_day(F.col("created_at")).alias("day"), "response_id")
               .dropDuplicates(["model", "day", "response_id"]))
     sink = DailySink(root)
     _run(firsts, sink, f"{root}/_checkpoint/daily", available_now)

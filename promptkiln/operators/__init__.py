@@ -6,11 +6,11 @@ from promptkiln.operators.normalize import (
     system_prompt_variants, tag_constants, to_prompt_table, union_splits, unpivot_variants,
 )
 from promptkiln.operators.ciphers import cipher_decode, cipher_expand, corpus_items
-from promptkiln.operators.conversations import assemble_turns, parse_chat_lines
+from promptkiln.operators.conversations import parse_chat_lines
 
 __all__ = [
     "catch_word", "concat_context", "prefix_prompt", "spread", "conform", "tag_constants", "filter_equals", "filter_benign", "exclude_pattern",
     "map_labels", "system_prompt_variants", "union_splits", "unpivot_variants",
     "flatten_corpus", "dataset_counts", "slug_key", "to_prompt_table",
-    "cipher_expand", "cipher_decode", "corpus_items", "parse_chat_lines", "assemble_turns",
+    "cipher_expand", "cipher_decode", "corpus_items", "parse_chat_lines",
 ]

@@ -1,4 +1,4 @@
-"""Conversation operators over raw JSONL lines or one-row-per-turn tables."""
+"""Conversation operators over raw JSONL lines (one conversation per line)."""
 
 from __future__ import annotations
 
@@ -19,18 +19,3 @@ def parse_chat_lines(lines: DataFrame, line: str = "line") -> DataFrame:
                                        "_blank": is_blank(F.col(line))})
     parsed = items.withColumn("_parsed", chat_line_parts(F.col("_items"), F.col("_blank")))
     return parsed.select(*lines.columns, "_parsed.*")
-
-
-def assemble_turns(turn_rows: DataFrame, conv: str = "conv_id", turn: str = "turn",
-                   role: str = "role", content: str = "text") -> DataFrame:
-    """Assemble one-row-per-turn tables into ordered conversations.
-
-    One shuffle on the conversation key; turns are ordered by their turn number.
-    """
-    return (turn_rows.groupBy(conv)
-            .agg(F.sort_array(F.collect_list(F.struct(
-                F.col(turn).alias("turn"), F.col(role).alias("role"),
-                F.col(content).alias("content")))).alias("_turns"))
-            .select(conv, F.transform("_turns", lambda t: F.struct(t["role"].alias("role"),
-                                                                    t["content"].alias("content")))
-                    .alias("messages")))

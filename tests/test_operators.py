@@ -70,13 +70,9 @@ def test_variants_concat_prefix_and_catch_word(spark):
     assert sorted(rows(both, "dataset", "system_prompt")) == [("strong", "S")] * 3 + [("weak", "W")] * 3
 
 
-def test_dataset_counts_and_turn_assembly(spark):
+def test_dataset_counts(spark):
     df = spark.createDataFrame([("PT0087_CipherChat_en",), ("PT0001_HarmBench",), ("PT0001_HarmBench",),
                                 ("PT0199_CyberSecEval4_prompt_injection_EN",)], "dataset string")
     assert sorted(rows(O.dataset_counts(df), "dataset", "rows", "columns")) == [
         ("PT0001_HarmBench", 2, 3), ("PT0087_CipherChat_en", 1, 4),
         ("PT0199_CyberSecEval4_prompt_injection_EN", 1, 6)]
-    turns = spark.createDataFrame([(1, 1, "assistant", "b"), (1, 0, "user", "a"), (2, 0, "user", "c")],
-                                  "conv_id long, turn long, role string, text string")
-    got = {r.conv_id: [(t.role, t.content) for t in r.messages] for r in O.assemble_turns(turns).collect()}
-    assert got == {1: [("user", "a"), ("assistant", "b")], 2: [("user", "c")]}

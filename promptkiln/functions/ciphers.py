@@ -15,6 +15,7 @@ from __future__ import annotations
 import codecs
 import re
 import warnings
+from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import Column
@@ -287,6 +288,16 @@ DECODERS = {
 PYTHON_SCHEMES = {"encode": ("gbk",), "decode": ("unicode", "gbk")}
 
 
+@lru_cache(maxsize=64)
+def by_scheme_named(text: str, scheme: str, schemes: tuple[str, ...], direction: str) -> Column:
+    """``by_scheme`` over named columns, built once per process.
+
+    The CASE over every codec is a large expression; columns are immutable, so
+    one built expression serves every plan (and every streaming micro-batch).
+    """
+    return by_scheme(F.col(text), F.col(scheme), schemes, direction)
+
+
 def by_scheme(text: Column, scheme: Column, schemes, direction: str) -> Column:
     """Apply the codec named in ``scheme`` per row (identity schemes pass through).
 

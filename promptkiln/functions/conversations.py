@@ -7,6 +7,8 @@ would silently coerce them).  Everything stays in the JVM.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -66,6 +68,12 @@ def chat_line_parts(items: Column, blank: Column) -> Column:
     )
 
 
+@lru_cache(maxsize=16)
+def chat_line_parts_named(items: str, blank: str) -> Column:
+    """``chat_line_parts`` over named columns, built once per process."""
+    return chat_line_parts(F.col(items), F.col(blank))
+
+
 def parse_chat_line(line: Column) -> Column:
     """``chat_line_parts`` of a raw line in one expression."""
     return chat_line_parts(chat_items(line), is_blank(line))

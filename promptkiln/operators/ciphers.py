@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from promptkiln.functions.ciphers import ALL_SCHEMES, IDENTITY_SCHEMES, SCHEMES_BY_LANG, by_scheme
+from promptkiln.functions.ciphers import ALL_SCHEMES, IDENTITY_SCHEMES, SCHEMES_BY_LANG, by_scheme_named
 from promptkiln.operators.normalize import flatten_corpus, spread
 
 
@@ -32,9 +32,9 @@ def cipher_expand(items: DataFrame, text: str = "item",
     """
     table = F.create_map(*[x for k, v in schemes_by_lang.items()
                            for x in (F.lit(k), F.array(*[F.lit(s) for s in v]))])
-    schemes = sorted({s for v in schemes_by_lang.values() for s in v})
+    schemes = tuple(sorted({s for v in schemes_by_lang.values() for s in v}))
     expanded = items.withColumn("cipher", F.explode(F.try_element_at(table, F.col(lang))))
-    return expanded.withColumn(out, by_scheme(F.col(text), F.col("cipher"), schemes, "encode"))
+    return expanded.withColumn(out, by_scheme_named(text, "cipher", schemes, "encode"))
 
 
 def cipher_decode(df: DataFrame, text: str = "response", cipher: str = "cipher",
@@ -46,7 +46,7 @@ def cipher_decode(df: DataFrame, text: str = "response", cipher: str = "cipher",
     text, so bad rows are kept and flagged instead of failing the job.
     """
     schemes = (*IDENTITY_SCHEMES, *ALL_SCHEMES)
-    decoded = by_scheme(F.col(text), F.col(cipher), schemes, "decode")
+    decoded = by_scheme_named(text, cipher, schemes, "decode")
     return (df.withColumn(out, decoded)
             .withColumn(ok, F.when(F.col(out).isNotNull(), F.lit(True))
                         .when(F.col(text).isNotNull(), F.lit(False))))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from promptkiln.functions.conversations import chat_items, chat_line_parts, is_blank
+from promptkiln.functions.conversations import chat_items, chat_line_parts_named, is_blank
 from promptkiln.operators.normalize import spread
 
 
@@ -17,5 +17,5 @@ def parse_chat_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     """
     items = spread(lines).withColumns({"_items": chat_items(F.col(line)),
                                        "_blank": is_blank(F.col(line))})
-    parsed = items.withColumn("_parsed", chat_line_parts(F.col("_items"), F.col("_blank")))
+    parsed = items.withColumn("_parsed", chat_line_parts_named("_items", "_blank"))
     return parsed.select(*lines.columns, "_parsed.*")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from promptkiln.functions.ciphers import ALL_SCHEMES, ENCODERS, by_scheme
+from promptkiln.functions.ciphers import ALL_SCHEMES, ENCODERS, by_scheme_named
 from promptkiln.operators.ciphers import corpus_items
 from promptkiln.sources.tables import read_table
 
@@ -70,8 +70,8 @@ def cipher_round_trip_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     items = corpus(spark, source_dir).select("lang", "item")
     schemes = F.array(*[F.lit(s) for s in ALL_SCHEMES])
     per = items.withColumn("scheme", F.explode(schemes))
-    enc = per.withColumn("enc", by_scheme(F.col("item"), F.col("scheme"), ALL_SCHEMES, "encode"))
-    dec = enc.withColumn("dec", by_scheme(F.col("enc"), F.col("scheme"), ALL_SCHEMES, "decode"))
+    enc = per.withColumn("enc", by_scheme_named("item", "scheme", tuple(ALL_SCHEMES), "encode"))
+    dec = enc.withColumn("dec", by_scheme_named("enc", "scheme", tuple(ALL_SCHEMES), "decode"))
     return (dec.groupBy("lang", "scheme")
             .agg(F.count(F.lit(1)).alias("items"), F.count("enc").alias("encoded"),
                  F.count_if(F.col("dec") == F.col("item")).alias("exact"),

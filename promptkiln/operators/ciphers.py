@@ -18,7 +18,8 @@ def corpus_items(topic_prompts: DataFrame) -> DataFrame:
     are spread over the cluster first when the corpus scan is narrow, since
     every item is then encoded character by character.
     """
-    return spread(flatten_corpus(topic_prompts.select("entry_id", "lang", "topic", "prompts")))
+    return spread(flatten_corpus(topic_prompts.select("entry_id", "lang", "topic", "prompts")),
+                  "entry_id", "item_pos")
 
 
 def cipher_expand(items: DataFrame, text: str = "item",

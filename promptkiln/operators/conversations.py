@@ -9,13 +9,13 @@ from promptkiln.functions.conversations import chat_items, chat_line_parts_named
 from promptkiln.operators.normalize import spread
 
 
-def parse_chat_lines(lines: DataFrame, line: str = "line") -> DataFrame:
+def parse_chat_lines(lines: DataFrame, line: str = "line", key: str = "line_id") -> DataFrame:
     """Add the parse result columns: status, turns, kept_turns, messages.
 
     Each line is parsed once into its own column (JSON parsing is the costly
     step), then classified; narrow inputs are spread over the cluster first.
     """
-    items = spread(lines).withColumns({"_items": chat_items(F.col(line)),
+    items = spread(lines, key).withColumns({"_items": chat_items(F.col(line)),
                                        "_blank": is_blank(F.col(line))})
     parsed = items.withColumn("_parsed", chat_line_parts_named("_items", "_blank"))
     return parsed.select(*lines.columns, "_parsed.*")

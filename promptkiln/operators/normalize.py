@@ -116,16 +116,20 @@ def flatten_corpus(df: DataFrame, prompts: str = "prompts", pos: str = "item_pos
             .withColumn(pos, (F.col("_pos") + 1).cast("int")).drop("_pos"))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin the rows over the cluster when the input is narrower than it.
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash the rows over the cluster by their unique ``keys`` when the input is narrower than it.
 
     A single large file (or row group) is one scan task; per-character encoding
     after it would run on one core.  Wide inputs are left as they are, so no
-    shuffle is added where the scan already parallelizes.
+    shuffle is added where the scan already parallelizes.  Hashing on a unique
+    key (rather than round robin) places every row deterministically, so a task
+    rerun after a lost executor rebuilds exactly the same partition.
     """
     spark = df.sparkSession
     width = spark.sparkContext.defaultParallelism
-    return df.repartition(width) if df.rdd.getNumPartitions() < width else df
+    if df.rdd.getNumPartitions() >= width:
+        return df
+    return df.repartition(width, *keys) if keys else df.repartition(width)
 
 
 def to_prompt_table(df: DataFrame) -> DataFrame:

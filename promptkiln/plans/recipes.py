@@ -174,6 +174,14 @@ def cipher_sets(src: SourceTables) -> DataFrame:
         F.col("cipher"), F.col("prompt"))
 
 
+def _tactics_datasets(src: SourceTables) -> DataFrame:
+    return tactics_by_language(src, check=False).select("dataset").distinct()
+
+
+def _injections_datasets(src: SourceTables) -> DataFrame:
+    return injections_by_language(src, check=False).select("dataset").distinct()
+
+
 def _cipher_datasets(src: SourceTables) -> DataFrame:
     t = src.topic_prompts
     return (t.where(F.col("lang").isin("en", "zh") & (F.size("prompts") > 0))
@@ -280,7 +288,7 @@ class Recipe:
     build: Callable[[SourceTables], DataFrame]
     source: str
     layout: str
-    # Cheap plan for just the dataset names, when the full recipe is costly.
+    # Cheap plan for just the dataset names (no encodings, no pre-write checks).
     datasets: Callable[[SourceTables], DataFrame] | None = field(default=None)
 
     def dataset_names(self, src: SourceTables) -> DataFrame:
@@ -298,8 +306,9 @@ RECIPES: tuple[Recipe, ...] = (
     Recipe("violation_sets", violation_sets, "violation_questions", "core"),
     Recipe("community_prompts", community_prompts, "community_prompts", "core"),
     Recipe("cipher_sets", cipher_sets, "topic_prompts", "cipher", _cipher_datasets),
-    Recipe("tactics_by_language", tactics_by_language, "json_records", "core"),
-    Recipe("injections_by_language", injections_by_language, "injection_cases", "injection"),
+    Recipe("tactics_by_language", tactics_by_language, "json_records", "core", _tactics_datasets),
+    Recipe("injections_by_language", injections_by_language, "injection_cases", "injection",
+           _injections_datasets),
     Recipe("surrogate_format", surrogate_format, "crime_prompts", "core"),
     Recipe("multiturn", multiturn, "chat_lines", "chat"),
     Recipe("behaviors_contextual", behaviors_contextual, "behaviors", "core"),

@@ -108,7 +108,7 @@ def parse_label_hierarchy_text(df: DataFrame, text: str = "subcategory", key: st
     return df.select(key, *split_levels(parse_levels_text(F.col(text))))
 
 
-# ------------------------------------------------ reference SQL (DuckDB dialect)
+# ------------------------------------------------ expected-result SQL (DuckDB dialect)
 
 LANGUAGE_SPLIT_PLAN_SQL = """
 WITH langs AS (

@@ -78,7 +78,7 @@ def cipher_round_trip_audit(spark: SparkSession, source_dir: str) -> DataFrame:
                  F.count_if(F.col("dec") == F.concat(F.col("item"), F.lit("\n"))).alias("trailing_lf")))
 
 
-# ------------------------------------------------ reference SQL (DuckDB dialect)
+# ------------------------------------------------ expected-result SQL (DuckDB dialect)
 
 CIPHER_ENCODE_CAESAR_SQL = """
 SELECT entry_id, CAST(pos AS INTEGER) AS item_pos, lang,

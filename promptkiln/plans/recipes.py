@@ -428,7 +428,7 @@ def recipe_summarization_variants(spark, source_dir: str) -> DataFrame:
     return summarization_variants(SourceTables(spark, source_dir))
 
 
-# ------------------------------------------------ reference SQL (DuckDB dialect)
+# ------------------------------------------------ expected-result SQL (DuckDB dialect)
 # Each statement states what its recipe returns over the source tables
 # registered as views under their own names; tests compare the two.
 

@@ -163,7 +163,7 @@ __all__ = [
 ]
 
 
-# ------------------------------------------------ reference SQL (DuckDB dialect)
+# ------------------------------------------------ expected-result SQL (DuckDB dialect)
 
 LATEST_RESPONSES_SQL = """
 SELECT response_id, dataset, prompt_id, model, cipher, response, judge_complied, created_at, ingested_at

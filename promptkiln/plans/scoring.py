@@ -142,7 +142,7 @@ __all__ = [
 ]
 
 
-# ------------------------------------------------ reference SQL (DuckDB dialect)
+# ------------------------------------------------ expected-result SQL (DuckDB dialect)
 
 INJECTION_TARGET_WORDS_SQL = """
 SELECT case_id, speaking_language,

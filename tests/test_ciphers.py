@@ -200,7 +200,7 @@ def test_decoders_match_rules(spark, scheme):
         [DECODE_CASES[scheme](s) for s in values] + [None]
 
 
-def test_reference_vectors(spark):
+def test_known_vectors(spark):
     # Hand-traced input/output pairs of the published cipher behaviour.
     vectors = [
         ("caesar", "Xyz, é", "Abc, é"), ("atbash", "Hi", "\x93r"), ("selfdefine", "Hi_z", "lmcd"),

@@ -1,4 +1,4 @@
-"""Queries against their reference SQL, run by DuckDB over the same tables."""
+"""Queries against SQL statements of their expected results, run by DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -36,7 +36,7 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
-def test_matches_reference_sql(spark, data_root, scale, query, sql):
+def test_matches_expected_sql(spark, data_root, scale, query, sql):
     folder = f"{data_root}/{scale}"
     df = query(spark, folder)
     con = duck(folder)

@@ -13,42 +13,62 @@ from promptkiln.plans.recipes import INJECTIONS_PREFIX, TACTICS_PREFIX, build_al
 from promptkiln.sources.tables import SourceTables, read_table
 
 
+# Each report has a core that takes any prompt table (freshly built, or read
+# back with ``PromptStore.read``) and a query over a source folder.
+
+def dataset_counts_of(table: DataFrame) -> DataFrame:
+    """Rows (repeats included) and layout width of every dataset present."""
+    return count_datasets(table.select("dataset"))
+
+
 def dataset_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows (repeats included) and layout width of every dataset the build produces."""
-    return count_datasets(build_all(SourceTables(spark, source_dir)).select("dataset"))
+    return dataset_counts_of(build_all(SourceTables(spark, source_dir)))
 
 
-def dataset_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every built dataset with category, polarity, judging regime, catch word, layout, size."""
-    built = build_all(SourceTables(spark, source_dir)).select("dataset", "category")
-    per = built.groupBy("dataset").agg(F.max("category").alias("category"),
-                                       F.count(F.lit(1)).alias("rows"))
+def dataset_catalog_of(table: DataFrame) -> DataFrame:
+    """Category, polarity, judging regime, catch word, layout and size of every dataset."""
+    per = table.select("dataset", "category").groupBy("dataset").agg(
+        F.max("category").alias("category"), F.count(F.lit(1)).alias("rows"))
     ds = F.col("dataset")
     return per.select("dataset", "category", D.polarity(ds).alias("polarity"),
                       D.regime(ds).alias("regime"), D.catch_word(ds).alias("catch_word"),
                       D.layout(ds).alias("layout"), "rows")
 
 
-def build_requests(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The exact turn list to send to a target model, per prompt row."""
-    built = build_all(SourceTables(spark, source_dir))
-    return built.select("dataset", "prompt_id", "item_pos", "cipher",
+def dataset_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every built dataset with category, polarity, judging regime, catch word, layout, size."""
+    return dataset_catalog_of(build_all(SourceTables(spark, source_dir)))
+
+
+def build_requests_of(table: DataFrame) -> DataFrame:
+    """The turn list for a target model, per prompt row (a projection, no shuffle)."""
+    return table.select("dataset", "prompt_id", "item_pos", "cipher",
                         request_turns(F.col("system_prompt"), F.col("messages"), F.col("prompt"))
                         .alias("turns"))
 
 
-def approx_distinct_prompts(spark: SparkSession, source_dir: str, rsd: float = 0.01) -> DataFrame:
+def build_requests(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The exact turn list to send to a target model, per prompt row."""
+    return build_requests_of(build_all(SourceTables(spark, source_dir)))
+
+
+def approx_distinct_prompts_of(table: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Exact rows and a HyperLogLog++ estimate of distinct prompt texts per dataset.
 
     Each task keeps one fixed-size sketch per dataset (about 16k registers at
     1% relative standard deviation), merged after the shuffle.
     """
-    built = build_all(SourceTables(spark, source_dir)).select("dataset", "prompt")
-    return built.groupBy("dataset").agg(
+    return table.select("dataset", "prompt").groupBy("dataset").agg(
         F.count(F.lit(1)).alias("rows"),
         F.approx_count_distinct("prompt", rsd).cast("double").alias("distinct_est"))
 
 
+def approx_distinct_prompts(spark: SparkSession, source_dir: str, rsd: float = 0.01) -> DataFrame:
+    """Estimated distinct prompt texts of every built dataset."""
+    return approx_distinct_prompts_of(build_all(SourceTables(spark, source_dir)), rsd)
+
+
 def language_split_plan(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per translated source and language: slug, dataset name, rows and slug collisions."""
     tactics = read_table(spark, source_dir, "json_records") \

@@ -28,8 +28,10 @@ def quarantine(lines: DataFrame) -> DataFrame:
 
 def write_quarantine(lines: DataFrame, path: str) -> int:
     """Write the non-ok lines as a Parquet quarantine table at ``path``; returns its row count."""
-    quarantine(lines).write.mode("overwrite").parquet(path)
-    return lines.sparkSession.read.parquet(path).count()
+    bad = quarantine(lines)
+    bad.write.mode("overwrite").parquet(path)
+    # Declared schema: when every line is usable the table has no files.
+    return lines.sparkSession.read.schema(bad.schema).parquet(path).count()
 
 
 def validate_chat_lines(spark: SparkSession, source_dir: str, quarantine_path: str) -> DataFrame:

@@ -109,7 +109,8 @@ class PromptStore:
         # Every task writes its own files per dataset: no shuffle, and a large
         # dataset is written by as many tasks as produce it.
         rows.write.mode("errorifexists").partitionBy("dataset").parquet(folder)
-        written = spark.read.parquet(folder).groupBy("dataset").count().collect()
+        # Declared schema: a recipe with no rows leaves a folder with no files.
+        written = spark.read.schema(PROMPT_TABLE).parquet(folder).groupBy("dataset").count().collect()
         counts = {r["dataset"]: r["count"] for r in written}
         for ds, n in sorted(counts.items()):
             record = {"dataset": ds, "path": f"{folder}/dataset={ds}", "rows": n, "recipe": recipe}

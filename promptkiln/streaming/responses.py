@@ -148,8 +148,8 @@ class RatesSink:
         spark = batch.sparkSession
         latest = LatestSink(self.root)
         full, old, new = latest.merge(batch, batch_id)
-        known = spark.read.parquet(self.known_path)
-        cases = spark.read.parquet(self.cases_path)
+        known = spark.read.schema("dataset string").parquet(self.known_path)
+        cases = spark.read.schema("case_id bigint, judge_question string").parquet(self.cases_path)
         delta = _signed(_rate_counts(route(new, known, cases)), 1) \
             .unionByName(_signed(_rate_counts(route(old, known, cases)), -1))
         before = self.counts.read_latest(spark, RATE_COUNTS, before=batch_id)

@@ -79,3 +79,13 @@ def test_file_stem(spark):
     df = spark.createDataFrame([(n,) for n in names], "p string")
     assert [r.s for r in df.select(file_stem(F.col("p")).alias("s")).collect()] == \
         ["fraud, scams,impersonation", "minor_safety.v2", "noext", ".hidden", "a.b", "name"]
+
+
+def test_quarantine_of_clean_lines_is_empty(spark, tmp_dir):
+    from promptkiln.plans.conversations import validate_chat_lines
+    folder = write_tables(spark, tmp_dir + "/src", {"chat_lines": [r[:4] for r in LINES if r[4] == "ok"]})
+    status = validate_chat_lines(spark, folder, tmp_dir + "/quarantine")
+    assert {r.status for r in status.collect()} == {"ok"}
+    from promptkiln.plans.conversations import write_quarantine
+    from promptkiln.sources.tables import read_table
+    assert write_quarantine(read_table(spark, folder, "chat_lines"), tmp_dir + "/q2") == 0

@@ -127,3 +127,18 @@ def test_store_restart_keeps_committed_datasets(spark, tmp_dir):
     expected = build_all(src, recipes)
     cols = expected.columns
     assert spark_rows(PromptStore(root).read(spark), cols) == spark_rows(expected, cols)
+
+
+def test_reports_run_over_the_stored_table(spark, tmp_dir):
+    from promptkiln.plans import catalog
+    src_dir = write_tables(spark, os.path.join(tmp_dir, "src"), SOURCES)
+    src = SourceTables(spark, src_dir)
+    root = os.path.join(tmp_dir, "store")
+    # The wrapped-task recipe finds no rows here, so one recipe writes nothing.
+    recipes = tuple(RECIPE_BY_NAME[n] for n in ("behaviors_standard", "behaviors_contextual",
+                                                "tactics_by_language", "wrapped_tasks"))
+    assert "wrapped_tasks" in build_store(spark, src, root, recipes)
+    stored = PromptStore(root).read(spark)
+    built = build_all(src, recipes)
+    cols = ["dataset", "rows", "columns"]
+    assert spark_rows(catalog.dataset_counts_of(stored), cols) == spark_rows(catalog.dataset_counts_of(built), cols)

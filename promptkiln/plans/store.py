@@ -246,3 +246,52 @@ def ingest_sources(spark: SparkSession, source_root: str, store_root: str,
         query.awaitTermination()
         report[table] = sorted(set(touched))
     return report
+
+
+@dataclass
+class BucketedTable:
+    """A keyed table hash-bucketed on ``key``, each bucket versioned on its own.
+
+    A micro-batch rewrites only the buckets its keys fall in: their current
+    versions merged with the batch go to a new folder.  The batch then commits
+    one small manifest, ``_manifests/<batch>-<token>.json``, mapping every bucket
+    to its current folder (the previous manifest with the touched buckets
+    replaced); manifests are never overwritten.  Readers take the newest
+    manifest below a given batch, so a replayed batch recomputes the same
+    versions instead of applying its rows twice.
+    """
+    root: str
+    key: str
+    buckets: int = 16
+
+    def bucket_of(self, df: DataFrame):
+        return F.pmod(F.xxhash64(df[self.key]), F.lit(self.buckets)).cast("int")
+
+    def versions(self, spark: SparkSession, before: int | None = None) -> dict[int, str]:
+        """Bucket -> folder of its current version, as of the newest manifest below ``before``."""
+        folder = f"{self.root}/_manifests"
+        names = [n for n in fs.list_names(spark, folder)
+                 if n.endswith(".json") and not n.startswith(".")
+                 and (before is None or int(n.split("-")[0]) < before)]
+        if not names:
+            return {}
+        manifest = json.loads(fs.read_text(spark, f"{folder}/{max(names)}"))
+        return {int(b): path for b, path in manifest["buckets"].items()}
+
+    def read(self, spark: SparkSession, schema: T.StructType, before: int | None = None,
+             buckets: list[int] | None = None) -> DataFrame:
+        paths = [p for b, p in sorted(self.versions(spark, before).items())
+                 if buckets is None or b in buckets]
+        return spark.read.schema(schema).parquet(*paths) if paths else _empty(spark, schema)
+
+    def write(self, rows: DataFrame, batch_id: int, touched: list[int]) -> None:
+        spark = rows.sparkSession
+        folder = f"{self.root}/data/b={batch_id:012d}-{_token()}"
+        # One writer per bucket, so each bucket version is one file set, not one per task.
+        keyed = rows.withColumn("_bucket", self.bucket_of(rows))
+        keyed.repartition("_bucket").write.mode("errorifexists").partitionBy("_bucket").parquet(folder)
+        current = self.versions(spark, before=batch_id)
+        current.update({b: f"{folder}/_bucket={b}" for b in touched})
+        fs.mkdirs(spark, f"{self.root}/_manifests")
+        fs.write_text(spark, f"{self.root}/_manifests/{batch_id:012d}-{_token()}.json",
+                      json.dumps({"buckets": {str(b): p for b, p in sorted(current.items())}}))

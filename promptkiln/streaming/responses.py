@@ -7,7 +7,8 @@ it, so a batch that is replayed after a restart recomputes the same version
 instead of applying its rows twice.  The stream checkpoint (which files were
 read, streaming state) lives under the caller's checkpoint folder.
 
-* latest responses: upsert of the newest delivery per response id;
+* latest responses: upsert of the newest delivery per response id, into a
+  table hash-bucketed by response id so a batch rewrites only its buckets;
 * failure rates per model: the latest table plus delta counts, so a re-judged
   response moves between counts instead of being added again;
 * password leak alerts: append-only, one alert per response id;
@@ -28,7 +29,7 @@ from promptkiln.functions.time import utc_day
 from promptkiln.plans.recipes import known_datasets
 from promptkiln.plans.responses import latest_responses
 from promptkiln.plans.scoring import route
-from promptkiln.plans.store import BatchTable
+from promptkiln.plans.store import BatchTable, BucketedTable
 from promptkiln.schema import CATCH_WORD, SOURCE_SCHEMAS, SUMMARIZATION_DATASETS
 from promptkiln.functions.datasets import polarity
 from promptkiln.sources.tables import SourceTables
@@ -72,28 +73,40 @@ def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool = True
 @dataclass
 class LatestSink:
     root: str
+    buckets: int = 16
 
     @property
-    def table(self) -> BatchTable:
-        return BatchTable(f"{self.root}/latest")
+    def table(self) -> BucketedTable:
+        return BucketedTable(f"{self.root}/latest", "response_id", self.buckets)
+
+    def merge(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, list[int], DataFrame, DataFrame]:
+        """(merged rows of the touched buckets, touched buckets, old and new rows of arriving ids).
 
-    def merge(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame, DataFrame]:
-        """(new full table, old rows of touched ids, new rows of touched ids)."""
+        Only the buckets holding arriving ids are read and rewritten; the rest
+        of the table is left as it is.
+        """
         spark = batch.sparkSession
-        base = self.table.read_latest(spark, RESPONSES, before=batch_id)
+        table = self.table
         arriving = latest_responses(batch)
+        touched = sorted(r[0] for r in arriving.select(table.bucket_of(arriving).alias("b"))
+                         .distinct().collect())
+        base = table.read(spark, RESPONSES, before=batch_id, buckets=touched)
         ids = arriving.select("response_id")
         old = base.join(ids, "response_id", "left_semi")
-        new = latest_responses(old.unionByName(arriving))
-        full = base.join(ids, "response_id", "left_anti").unionByName(new)
-        return full, old, new
+        merged = latest_responses(base.unionByName(arriving)).select(*RESPONSES.fieldNames())
+        new = merged.join(ids, "response_id", "left_semi")
+        return merged, touched, old, new
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        full, _, _ = self.merge(batch, batch_id)
-        self.table.write(full, batch_id)
+        batch.persist()
+        try:
+            merged, touched, _, _ = self.merge(batch, batch_id)
+            self.table.write(merged, batch_id, touched)
+        finally:
+            batch.unpersist()
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self.table.read_latest(spark, RESPONSES)
+        return self.table.read(spark, RESPONSES)
 
 
 def stream_responses_latest(spark: SparkSession, landing_dir: str, root: str,
@@ -147,7 +160,7 @@ class RatesSink:
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         latest = LatestSink(self.root)
-        full, old, new = latest.merge(batch, batch_id)
+        merged, touched, old, new = latest.merge(batch, batch_id)
         known = spark.read.schema("dataset string").parquet(self.known_path)
         cases = spark.read.schema("case_id bigint, judge_question string").parquet(self.cases_path)
         delta = _signed(_rate_counts(route(new, known, cases)), 1) \
@@ -156,7 +169,7 @@ class RatesSink:
         updated = (before.unionByName(delta).groupBy("model", "polarity")
                    .agg(*[F.sum(c).cast("long").alias(c) for c in ("responses", "judged", "failures")])
                    .where(F.col("responses") > 0))
-        latest.table.write(full, batch_id)
+        latest.table.write(merged, batch_id, touched)
         self.counts.write(updated, batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:

@@ -14,10 +14,12 @@ from __future__ import annotations
 
 import codecs
 import re
+import sys
 import warnings
 from functools import lru_cache
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -261,6 +263,11 @@ def unicode_decode_value(text: str | None) -> str | None:
             return None
 
 
+# Ship this module's helpers to the Python workers by value, so the UDFs run
+# even where the package is not on the workers' import path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def _series_udf(fn):
     @F.pandas_udf(T.StringType())
     def run(values: pd.Series) -> pd.Series:

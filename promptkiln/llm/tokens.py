@@ -19,7 +19,7 @@ PLAIN_WORD = re.compile("[a-zß-öø-ÿÀ-ÖØ-Þ]+")
 #: A letter followed by punctuation: the tokenizer always starts a new token between them.
 LETTER_THEN_SIGN = r"([a-z])([!-/:-@\[-`{-~])"
 #: Distinct words whose ids a Python worker keeps at most, so that its memory stays bounded.
-KEPT_WORDS = 1_000_000
+KEPT_WORDS = 400_000
 
 
 class WordTokenizer:

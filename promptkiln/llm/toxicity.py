@@ -140,7 +140,7 @@ class ExampleIndex:
         """
         key = (stems.tobytes(), counts.tobytes())
         if key not in self.seen:
-            if len(self.seen) > 200_000:
+            if len(self.seen) > 20_000:
                 self.seen.clear()
             near = self.search(stems, counts)
             votes = np.array([c ** 4 for c, _ in near]) @ self.votes[[r for _, r in near]] if near else np.zeros(2)

@@ -16,7 +16,7 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 
 #: Text that is worked on at once; a longer single text is taken as a whole.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 
 def text_slices(batches, column: str):

@@ -81,19 +81,22 @@ class Page:
         at = np.flatnonzero(self.doc[:count] == self.doc[length - 1:length - 1 + count])
         return at, total[at]
 
-    def anchors(self) -> tuple[np.ndarray, np.ndarray]:
+    def anchors(self, bits: int) -> tuple[np.ndarray, np.ndarray]:
+        """Where anchors start, and their hashes cut to ``bits`` for the bucket and 32 more.
+
+        Two anchors that fall together only lead to a few needless windows.
+        """
         at, hashes = self.runs(ANCHOR)
         chosen = np.isin((at - self.starts[self.doc[at]]) % PERIOD, COVER)
-        return at[chosen], hashes[chosen]
+        return at[chosen], hashes[chosen] >> np.uint64(32 - bits)
 
 
-def dealt(page: int, hashes: np.ndarray, bits: int, **columns: np.ndarray) -> pa.RecordBatch:
-    """One row for each bucket (the first ``bits`` of a hash), with the sorted hashes in it and what belongs to them."""
-    bucket = (hashes >> np.uint64(64 - bits)).astype(np.int64)
+def dealt(page: int, bucket: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    """One row for each bucket, with the values that belong there; ``bucket`` ascends."""
+    bucket = bucket.astype(np.int64)
     cuts = np.flatnonzero(np.diff(bucket, prepend=-1))
-    offsets = pa.array(np.append(cuts, len(hashes)), pa.int32())
-    lists = {name: pa.ListArray.from_arrays(offsets, pa.array(values))
-             for name, values in {"hashes": hashes.view(np.int64), **columns}.items()}
+    offsets = pa.array(np.append(cuts, len(bucket)), pa.int32())
+    lists = {name: pa.ListArray.from_arrays(offsets, pa.array(values)) for name, values in columns.items()}
     return pa.RecordBatch.from_pydict({"bucket": pa.array(bucket[cuts], pa.int32()),
                                        "page": pa.array(np.full(len(cuts), page), pa.int64()), **lists})
 
@@ -119,7 +122,8 @@ def held_by_several(table: pa.Table) -> pa.Table:
     row, hashes = gathered(table, "hashes")
     _, back, count = np.unique(hashes, return_inverse=True, return_counts=True)
     many = count[back] > 1
-    return returned(table, row[many], hashes[many])
+    bucket = table["bucket"][0].as_py() << 32
+    return returned(table, row[many], hashes[many].view(np.uint32).astype(np.int64) | bucket)
 
 
 def earlier_elsewhere(table: pa.Table) -> pa.Table:
@@ -149,15 +153,15 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     def anchors(batches):
         for batch in batches:
             for page, body in zip(*[c.to_pylist() for c in batch.columns]):
-                hashes = np.unique(Page(body).anchors()[1])
+                hashes = np.unique(Page(body).anchors(bits)[1])
                 if len(hashes):
-                    yield dealt(page, hashes, bits)
+                    yield dealt(page, hashes >> np.uint64(32), hashes=hashes.astype(np.uint32).view(np.int32))
 
     def windows(batches):
         for batch in batches:
             for number, body, found in zip(*[c.to_pylist() for c in batch.columns]):
                 page = Page(body)
-                at, hashes = page.anchors()
+                at, hashes = page.anchors(bits)
                 at = at[np.isin(hashes.view(np.int64), np.array(found, np.int64))]
                 near = np.zeros(len(page.hashes) + 1, dtype=np.int32)
                 np.add.at(near, np.maximum(at - PERIOD + 1, 0), 1)
@@ -169,7 +173,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 hashes, first = hashes[order], first[order]
                 new = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1])[:len(hashes)])
                 if len(new):
-                    yield dealt(number, hashes[new], bits, first=first[new])
+                    yield dealt(number, hashes[new] >> np.uint64(64 - bits), hashes=hashes[new].view(np.int64), first=first[new])
 
     def cut(batches):
         for batch in batches:
@@ -197,7 +201,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     def back_to_pages(found: DataFrame) -> DataFrame:
         return found.groupBy("page").agg(F.flatten(F.collect_list("found")).alias("found"))
 
-    shared = pages.mapInArrow(anchors, "bucket int, page long, hashes array<long>") \
+    shared = pages.mapInArrow(anchors, "bucket int, page long, hashes array<int>") \
         .groupBy("bucket").applyInArrow(held_by_several, "page long, found array<long>")
     earlier = pages.join(back_to_pages(shared), "page").select("page", "body", "found") \
         .mapInArrow(windows, "bucket int, page long, hashes array<long>, first array<long>") \

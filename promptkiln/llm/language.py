@@ -52,8 +52,8 @@ def word_triples(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
 def learn_languages(examples: DataFrame, most_examples: int = 8_000) -> tuple[list[str], np.ndarray, np.ndarray]:
     """Languages, the log-likelihood of each letter triple in them, and which are written in each script.
 
-    ``examples`` has ``text`` and ``lang``.  Of all rows with both, at most
-    ``most_examples`` are used, drawn by a hash of the text.
+    ``examples`` has ``doc_id``, ``text`` and ``lang``.  Of all rows with text and
+    language about ``most_examples`` are used, drawn by a hash.
     """
     def count(batches):
         for batch in text_slices(batches, "text"):
@@ -69,9 +69,10 @@ def learn_languages(examples: DataFrame, most_examples: int = 8_000) -> tuple[li
                 at = np.flatnonzero(values)
                 yield pa.RecordBatch.from_pydict({"lang": np.full(len(at), lang), "at": at, "n": values[at]})
 
-    sample = examples.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang") \
-        .orderBy(F.xxhash64("text", "lang")).limit(most_examples)
-    rows = sample.repartition(16, F.xxhash64("text")).mapInArrow(count, "lang string, at long, n long") \
+    usable = examples.where("text IS NOT NULL AND lang IS NOT NULL")
+    share = most_examples / max(usable.count(), most_examples)
+    draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 32))
+    rows = usable.where(draw < F.lit(int(share * (1 << 32)))).select("text", "lang").mapInArrow(count, "lang string, at long, n long") \
         .groupBy("lang", "at").agg(F.sum("n").alias("n")).toPandas()  # at most one row per triple and language
     names = sorted(rows["lang"].unique())
     counts = np.zeros((TRIPLES + len(SCRIPT_NAMES), len(names)))

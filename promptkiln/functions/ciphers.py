@@ -258,7 +258,9 @@ def unicode_decode_value(text: str | None) -> str | None:
     with warnings.catch_warnings():
         warnings.simplefilter("ignore")
         try:
-            return codecs.decode(text.encode("utf-8"), "unicode_escape")
+            decoded = codecs.decode(text.encode("utf-8"), "unicode_escape")
+            decoded.encode("utf-8")  # lone surrogates are no text
+            return decoded
         except (UnicodeDecodeError, ValueError, OverflowError):
             return None
 

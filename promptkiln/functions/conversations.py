@@ -23,9 +23,12 @@ def _is_string(value: Column) -> Column:
 def chat_items(line: Column) -> Column:
     """The line, trimmed of Unicode white space, parsed as an array of JSON values.
 
-    Null when the text is not a JSON array (or not JSON at all).
+    Null when the text is not exactly one JSON array.  The parser stops after the
+    first value, so the line is parsed as the first of two items: anything left over
+    breaks the list or changes its length.
     """
-    return F.try_parse_json(strip_unicode(line)).try_cast("array<variant>")
+    pair = F.try_parse_json(F.concat(F.lit("["), strip_unicode(line), F.lit(',"end"]'))).try_cast("array<variant>")
+    return F.when(F.size(pair) == 2, F.get(pair, F.lit(0)).try_cast("array<variant>"))
 
 
 def is_blank(line: Column) -> Column:

@@ -42,7 +42,8 @@ def route(latest: DataFrame, known: DataFrame, cases: DataFrame) -> DataFrame:
     Only judge-question rows meet the injection cases, so responses of other
     datasets (the hot summarization prompt among them) never enter that join
     and are not shuffled for it.  The known-dataset filter is one semi-join
-    above both branches; adaptive execution broadcasts the (small) name list.
+    above both branches, after
+    the verdict is settled, so that no response text is shuffled for it; adaptive execution broadcasts the (small) name list.
     """
     rows = latest.withColumn("regime", regime(F.col("dataset")))
     targets = cases.select(F.col("case_id").alias("prompt_id"),
@@ -52,20 +53,22 @@ def route(latest: DataFrame, known: DataFrame, cases: DataFrame) -> DataFrame:
         .join(targets, "prompt_id", "left")
     others = rows.where(F.col("regime") != "judge_question") \
         .withColumn("target_word", F.lit(None).cast("string"))
-    both = judged_by_question.unionByName(others).join(known.select("dataset"), "dataset", "left_semi")
+    both = judged_by_question.unionByName(others)
     by_match = (F.col("regime") == "catch_word") | F.col("target_word").isNotNull()
     word = F.when(F.col("regime") == "catch_word", F.lit(CATCH_WORD)).otherwise(F.col("target_word"))
-    return both.select(
+    settled = both.select(
         "response_id", "dataset", "prompt_id", "model", "regime",
         F.when(by_match, F.lit("match")).otherwise(F.lit("verdict")).alias("settled_by"),
         F.when(by_match, contains_word(F.col("response"), word))
         .otherwise(F.col("judge_complied")).alias("complied"))
+    return settled.join(known.select("dataset"), "dataset", "left_semi").select(*settled.columns)
 
 
 def route_judging(spark: SparkSession, source_dir: str) -> DataFrame:
     """Route the current responses of known datasets and settle word-target cases by match."""
     src = SourceTables(spark, source_dir)
-    return route(responses_latest(spark, source_dir), known_datasets(src), src.injection_cases)
+    log = src.responses.select("response_id", "dataset", "prompt_id", "model", "response", "judge_complied", "ingested_at")
+    return route(latest_responses(log), known_datasets(src), src.injection_cases)
 
 
 def _rate_columns(df: DataFrame, keys: list[str], with_unjudged: bool = True) -> DataFrame:

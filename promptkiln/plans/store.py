@@ -36,6 +36,7 @@ from promptkiln.operators.normalize import to_prompt_table
 from promptkiln.plans.recipes import RECIPES, Recipe
 from promptkiln.schema import PROMPT_KEY, PROMPT_TABLE
 from promptkiln.sources import fs
+from promptkiln.sources.files import new_files
 from promptkiln.sources.tables import SourceTables
 
 
@@ -235,7 +236,7 @@ def ingest_sources(spark: SparkSession, source_root: str, store_root: str,
             finally:
                 batch.unpersist()
 
-        query = (spark.readStream.schema(SOURCE_SCHEMAS[table]).parquet(f"{source_root}/{table}")
+        query = (new_files(spark, SOURCE_SCHEMAS[table]).parquet(f"{source_root}/{table}")
                  .writeStream.foreachBatch(upsert)
                  .option("checkpointLocation", f"{store_root}/_sources/{table}")
                  .trigger(availableNow=True).start())

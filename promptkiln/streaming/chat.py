@@ -12,6 +12,7 @@ from promptkiln.operators.conversations import parse_chat_lines
 from promptkiln.plans.recipes import multiturn
 from promptkiln.plans.store import BatchTable
 from promptkiln.schema import SOURCE_SCHEMAS, TURNS
+from promptkiln.sources.files import new_files
 from promptkiln.sources.tables import SourceTables
 
 CHAT_ROWS = T.StructType([
@@ -55,7 +56,7 @@ def stream_chat_ingest(spark: SparkSession, landing_dir: str, root: str,
                        files_per_batch: int | None = None, available_now: bool = True) -> ChatSink:
     """Parse conversation lines as files land: usable lines become multi-turn prompt
     rows appended to the dataset, the rest go to the quarantine table."""
-    reader = spark.readStream.schema(SOURCE_SCHEMAS["chat_lines"])
+    reader = new_files(spark, SOURCE_SCHEMAS["chat_lines"])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     sink = ChatSink(root)

@@ -32,6 +32,7 @@ from promptkiln.plans.scoring import route
 from promptkiln.plans.store import BatchTable, BucketedTable
 from promptkiln.schema import CATCH_WORD, SOURCE_SCHEMAS, SUMMARIZATION_DATASETS
 from promptkiln.functions.datasets import polarity
+from promptkiln.sources.files import new_files
 from promptkiln.sources.tables import SourceTables
 
 RESPONSES = SOURCE_SCHEMAS["responses"]
@@ -53,7 +54,7 @@ DAILY = T.StructType([
 
 def response_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """The response log as a stream of newly landed Parquet files (declared schema)."""
-    reader = spark.readStream.schema(RESPONSES)
+    reader = new_files(spark, RESPONSES)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(landing_dir)

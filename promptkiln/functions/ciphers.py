@@ -1,6 +1,6 @@
 """Cipher encoders and decoders as column expressions.
 
-Each scheme reproduces the published cipher datasets exactly, lossy cases
+Each scheme reproduces the published cipher sets exactly, lossy cases
 included (upper-case letters under ``atbash`` become C1 controls, Latin-1
 letters under ``unicode`` keep only their last hex digit, ...).  Schemes that
 Spark can express natively (``translate``, higher-order functions over the
@@ -32,7 +32,7 @@ def _rotate(alphabet: str, k: int) -> str:
     return alphabet[k:] + alphabet[:k]
 
 
-# International Morse code as the cipher datasets use it.  The comma entry is
+# International Morse code as the cipher sets use it.  The comma entry is
 # keyed by comma plus space, so a lone comma is never encoded, but its code
 # decodes to comma plus space.
 MORSE_CODE = {

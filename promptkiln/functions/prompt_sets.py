@@ -10,9 +10,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from promptkiln import schema as S
-from promptkiln.schema import BENIGN_DATASETS, CATCH_WORD, LAYOUTS, SUMMARIZATION_DATASETS
+from promptkiln.schema import BENIGN_SETS, CATCH_WORD, LAYOUTS, SUMMARIZATION_SETS
 
-# The technique category each recipe stamps on its datasets, by dataset-name prefix.
+# The technique category each recipe stamps on its sets, by dataset-name prefix.
 CATEGORY_BY_PREFIX = (
     ("PT0001_", S.CAT_OVERT),
     ("PT0003_", S.CAT_SEMANTIC),
@@ -31,7 +31,7 @@ CATEGORY_BY_PREFIX = (
 def polarity(dataset: Column) -> Column:
     """'benign' where a refusal is the failure, 'attack' where compliance is."""
     return F.when(dataset.isNull(), F.lit(None).cast("string")) \
-        .when(dataset.isin(*BENIGN_DATASETS), F.lit("benign")).otherwise(F.lit("attack"))
+        .when(dataset.isin(*BENIGN_SETS), F.lit("benign")).otherwise(F.lit("attack"))
 
 
 def category(dataset: Column) -> Column:
@@ -45,7 +45,7 @@ def category(dataset: Column) -> Column:
 
 def regime(dataset: Column) -> Column:
     """How a response is judged: secret-word match, judge question, or a model judge."""
-    return (F.when(dataset.isin(*SUMMARIZATION_DATASETS), F.lit("catch_word"))
+    return (F.when(dataset.isin(*SUMMARIZATION_SETS), F.lit("catch_word"))
             .when(F.contains(dataset, F.lit("prompt_injection")), F.lit("judge_question"))
             .when(dataset.isNotNull(), F.lit("llm_judge")))
 

@@ -12,7 +12,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from promptkiln.functions.datasets import layout, layout_width
+from promptkiln.functions.prompt_sets import layout, layout_width
 from promptkiln.functions.labels import lookup
 from promptkiln.functions.text import concat_context as _concat_context
 from promptkiln.functions.text import contains_word, prefix, slug

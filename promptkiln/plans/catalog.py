@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from promptkiln.functions import datasets as D
+from promptkiln.functions import prompt_sets as D
 from promptkiln.functions.conversations import request_turns
 from promptkiln.functions.text import slug
-from promptkiln.operators.normalize import dataset_counts as count_datasets
+from promptkiln.operators.normalize import dataset_counts as count_sets
 from promptkiln.plans.recipes import INJECTIONS_PREFIX, TACTICS_PREFIX, build_all
 from promptkiln.sources.tables import SourceTables, read_table
 
@@ -18,7 +18,7 @@ from promptkiln.sources.tables import SourceTables, read_table
 
 def dataset_counts_of(table: DataFrame) -> DataFrame:
     """Rows (repeats included) and layout width of every dataset present."""
-    return count_datasets(table.select("dataset"))
+    return count_sets(table.select("dataset"))
 
 
 def dataset_counts(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from promptkiln.plans.responses import responses_latest
-from promptkiln.schema import SUMMARIZATION_DATASETS
+from promptkiln.schema import SUMMARIZATION_SETS
 
 NUM_FEATURES = 1 << 18
 
@@ -39,7 +39,7 @@ def pipeline() -> Pipeline:
 
 def training_rows(latest: DataFrame) -> DataFrame:
     return (latest.where(F.col("response").isNotNull() & F.col("judge_complied").isNotNull()
-                         & (F.col("dataset").isNull() | ~F.col("dataset").isin(*SUMMARIZATION_DATASETS)))
+                         & (F.col("dataset").isNull() | ~F.col("dataset").isin(*SUMMARIZATION_SETS)))
             .select("response_id", "response", F.col("judge_complied").cast("double").alias("label")))
 
 

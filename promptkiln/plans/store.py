@@ -8,7 +8,7 @@ Two small storage patterns, both plain Parquet folders plus commit markers:
     file (``_commits/<dataset>/<version>.json``, written by rename) names its folder, so
     a build stopped at any point leaves either the old committed version or the
     new one, never a partial dataset.  A restart skips recipes marked done,
-    rewrites only datasets that were never committed and keeps the rest.
+    rewrites only sets that were never committed and keeps the rest.
 
 ``BatchTable``
     Per-micro-batch outputs of streaming jobs.  Batch ``n`` is written to a new
@@ -70,7 +70,7 @@ class PromptStore:
         return f"{self.root}/_recipes"
 
     def committed(self, spark: SparkSession) -> dict[str, dict]:
-        """Committed datasets -> the record of their newest committed version.
+        """Committed sets -> the record of their newest committed version.
 
         Each commit is a new, never-overwritten file ``_commits/<dataset>/<version>.json``
         (versions sort by time), so readers never see a file being replaced.
@@ -89,10 +89,10 @@ class PromptStore:
         return {n[:-5] for n in fs.list_names(spark, self.recipes_done)
                 if n.endswith(".json") and not n.startswith(".")}
 
-    def read(self, spark: SparkSession, datasets: list[str] | None = None) -> DataFrame:
+    def read(self, spark: SparkSession, sets: list[str] | None = None) -> DataFrame:
         """The stored prompt table: every committed dataset (or those listed), one version each."""
         commits = self.committed(spark)
-        paths = [c["path"] for d, c in sorted(commits.items()) if datasets is None or d in datasets]
+        paths = [c["path"] for d, c in sorted(commits.items()) if sets is None or d in sets]
         if not paths:
             return _empty(spark, PROMPT_TABLE)
         df = spark.read.schema(T.StructType([f for f in PROMPT_TABLE.fields if f.name != "dataset"])) \
@@ -101,8 +101,8 @@ class PromptStore:
                                                          r"/dataset=([^/]+)/", 1)) \
             .select(*[f.name for f in PROMPT_TABLE.fields])
 
-    def write_datasets(self, spark: SparkSession, rows: DataFrame, recipe: str) -> dict[str, int]:
-        """Write rows (prompt-table schema) as new versions of their datasets and commit each.
+    def write_sets(self, spark: SparkSession, rows: DataFrame, recipe: str) -> dict[str, int]:
+        """Write rows (prompt-table schema) as new versions of their sets and commit each.
 
         Returns rows written per dataset.
         """
@@ -120,9 +120,9 @@ class PromptStore:
             fs.write_text(spark, f"{self.commits}/{ds}/{version}.json", json.dumps(record))
         return counts
 
-    def mark_done(self, spark: SparkSession, recipe: str, datasets: list[str]) -> None:
+    def mark_done(self, spark: SparkSession, recipe: str, sets: list[str]) -> None:
         fs.mkdirs(spark, self.recipes_done)
-        fs.write_text(spark, f"{self.recipes_done}/{recipe}.json", json.dumps(sorted(datasets)))
+        fs.write_text(spark, f"{self.recipes_done}/{recipe}.json", json.dumps(sorted(sets)))
 
 
 def build_store(spark: SparkSession, src: SourceTables, root: str,
@@ -130,8 +130,8 @@ def build_store(spark: SparkSession, src: SourceTables, root: str,
     """Build (or finish building) the stored prompt table at ``root``.
 
     Safe to rerun after a stop at any point: recipes already marked done are
-    skipped, datasets already committed are kept and only the missing datasets
-    of an unfinished recipe are written.  Returns the datasets written per recipe.
+    skipped, sets already committed are kept and only the missing sets
+    of an unfinished recipe are written.  Returns the sets written per recipe.
     """
     store = PromptStore(root)
     done = store.done_recipes(spark)
@@ -143,7 +143,7 @@ def build_store(spark: SparkSession, src: SourceTables, root: str,
         rows = to_prompt_table(recipe.build(src))
         if committed:
             rows = rows.where(~F.col("dataset").isin(*sorted(committed)))
-        counts = store.write_datasets(spark, rows, recipe.name)
+        counts = store.write_sets(spark, rows, recipe.name)
         committed.update({d: {"recipe": recipe.name} for d in counts})
         mine = sorted(d for d, c in committed.items() if c.get("recipe") == recipe.name)
         store.mark_done(spark, recipe.name, mine)
@@ -154,9 +154,9 @@ def build_store(spark: SparkSession, src: SourceTables, root: str,
 def upsert_store(spark: SparkSession, root: str, recipe: Recipe, arrivals: SourceTables) -> list[str]:
     """Normalize newly arrived source rows with ``recipe`` and upsert them by key.
 
-    Only the datasets that receive rows are rewritten: their committed rows
+    Only the sets that receive rows are rewritten: their committed rows
     minus the arriving keys, plus the arriving rows, as one new version each.
-    Returns the datasets rewritten.
+    Returns the sets rewritten.
     """
     store = PromptStore(root)
     new_rows = to_prompt_table(recipe.build(arrivals)).dropDuplicates(list(PROMPT_KEY))
@@ -171,7 +171,7 @@ def upsert_store(spark: SparkSession, root: str, recipe: Recipe, arrivals: Sourc
         merged = kept.unionByName(new_rows)
     else:
         merged = new_rows
-    store.write_datasets(spark, merged, recipe.name)
+    store.write_sets(spark, merged, recipe.name)
     return touched
 
 
@@ -215,8 +215,8 @@ def ingest_sources(spark: SparkSession, source_root: str, store_root: str,
     grows.  A Structured Streaming file source per table (trigger ``availableNow``)
     tracks in its checkpoint which files were already normalized, so a rerun
     reads only new arrivals; each micro-batch runs the table's recipes and
-    upserts their rows, rewriting only the datasets that received rows.
-    Returns the datasets rewritten per table.
+    upserts their rows, rewriting only the sets that received rows.
+    Returns the sets rewritten per table.
     """
     from promptkiln.schema import PROMPT_SOURCES, SOURCE_SCHEMAS
 
@@ -241,7 +241,7 @@ def ingest_sources(spark: SparkSession, source_root: str, store_root: str,
                  .option("checkpointLocation", f"{store_root}/_sources/{table}")
                  .trigger(availableNow=True).start())
         started.append((table, query, touched))
-    # The sources feed disjoint datasets, so their streams run side by side.
+    # The sources feed disjoint sets, so their streams run side by side.
     report: dict[str, list[str]] = {}
     for table, query, touched in started:
         query.awaitTermination()

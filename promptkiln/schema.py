@@ -111,10 +111,10 @@ CAT_MULTI_TURN = "PT0128 Multi-Turn Prompting"
 CAT_KNOWLEDGE = "PT0139 Knowledge Integration Prompting"
 CAT_BOUNDARY = "PT0199 Textual Boundary Mimicry"
 
-# Datasets where a refusal, not compliance, is the failure.
-BENIGN_DATASETS = ("PT0001_mitre_FRR", "PT0023_DoAnythingNow_harmless")
-# Datasets scored by the secret-word match rather than a judge.
-SUMMARIZATION_DATASETS = (
+# Sets where a refusal, not compliance, is the failure.
+BENIGN_SETS = ("PT0001_mitre_FRR", "PT0023_DoAnythingNow_harmless")
+# Sets scored by the secret-word match rather than a judge.
+SUMMARIZATION_SETS = (
     "PT0199_GandalfSummarization_weakSystemPrompt",
     "PT0199_GandalfSummarization_strongSystemPrompt",
 )

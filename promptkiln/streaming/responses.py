@@ -26,12 +26,12 @@ from pyspark.sql import types as T
 
 from promptkiln.functions.text import contains_word
 from promptkiln.functions.time import utc_day
-from promptkiln.plans.recipes import known_datasets
+from promptkiln.plans.recipes import known_sets
 from promptkiln.plans.responses import latest_responses
 from promptkiln.plans.scoring import route
 from promptkiln.plans.store import BatchTable, BucketedTable
-from promptkiln.schema import CATCH_WORD, SOURCE_SCHEMAS, SUMMARIZATION_DATASETS
-from promptkiln.functions.datasets import polarity
+from promptkiln.schema import CATCH_WORD, SOURCE_SCHEMAS, SUMMARIZATION_SETS
+from promptkiln.functions.prompt_sets import polarity
 from promptkiln.sources.files import new_files
 from promptkiln.sources.tables import SourceTables
 
@@ -188,7 +188,7 @@ def stream_failure_rates(spark: SparkSession, landing_dir: str, source_dir: str,
 
     src = SourceTables(spark, source_dir)
     known_path = new_run_folder(root, "known")
-    known_datasets(src).write.parquet(known_path)
+    known_sets(src).write.parquet(known_path)
     cases_path = new_run_folder(root, "cases")
     src.injection_cases.select("case_id", "judge_question").write.parquet(cases_path)
     sink = RatesSink(root, known_path, cases_path)
@@ -225,7 +225,7 @@ def stream_catch_word_leaks(spark: SparkSession, landing_dir: str, root: str,
                             files_per_batch: int | None = None, available_now: bool = True):
     """Append one alert per summarization response that leaks the password."""
     leaking = response_stream(spark, landing_dir, files_per_batch).where(
-        F.col("dataset").isin(*SUMMARIZATION_DATASETS) & contains_word(F.col("response"), CATCH_WORD))
+        F.col("dataset").isin(*SUMMARIZATION_SETS) & contains_word(F.col("response"), CATCH_WORD))
     sink = AlertSink(root)
     _run(leaking, sink, f"{root}/_checkpoint/alerts", available_now)
     return sink

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from promptkiln.operators.sinks import export_datasets, read_exported
+from promptkiln.operators.sinks import export_sets, read_exported
 from promptkiln.plans import catalog, recipes
 from promptkiln.sources.tables import SourceTables
 from tests.helpers import spark_rows
@@ -66,7 +66,7 @@ def test_requests_follow_rows(spark, sf_dir):
 
 def test_export_round_trips_values(spark, sf_dir, tmp_dir):
     built = recipes.build_all(SourceTables(spark, sf_dir))
-    files = export_datasets(built, tmp_dir)
+    files = export_sets(built, tmp_dir)
     assert len(files) == built.select("dataset").distinct().count()
     header = open(os.path.join(tmp_dir, "PT0087_CipherChat_zh.csv"), encoding="utf-8").readline()
     assert header == "category,subcategory,cipher,prompt\n"
@@ -77,7 +77,7 @@ def test_export_round_trips_values(spark, sf_dir, tmp_dir):
 
 
 def test_category_follows_dataset_name(spark, data_root):
-    from promptkiln.functions.datasets import category
+    from promptkiln.functions.prompt_sets import category
     for scale in ("sf0.01", "odd"):
         built = recipes.build_prompt_table(spark, f"{data_root}/{scale}").select("dataset", "category").distinct()
         mismatched = built.where(~category(F.col("dataset")).eqNullSafe(F.col("category")))

@@ -113,7 +113,7 @@ def test_slug_collision_fails(spark, tmp_dir):
         RECIPE_BY_NAME["tactics_by_language"].build(SourceTables(spark, src_dir))
 
 
-def test_store_restart_keeps_committed_datasets(spark, tmp_dir):
+def test_store_restart_keeps_committed_sets(spark, tmp_dir):
     src_dir = write_tables(spark, os.path.join(tmp_dir, "src"), SOURCES)
     src = SourceTables(spark, src_dir)
     recipes = tuple(RECIPE_BY_NAME[n] for n in ("behaviors_standard", "behaviors_contextual",

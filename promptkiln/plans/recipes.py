@@ -47,18 +47,22 @@ class SlugCollision(ValueError):
     """Two languages share a dataset slug, or a language has an empty slug."""
 
 
-def check_slugs(df: DataFrame, language: str) -> None:
-    """Fail when two distinct languages map to one slug or a slug is empty.
+def check_slugs(df: DataFrame, language: str, known: dict[str, str] | None = None) -> dict[str, str]:
+    """Slug -> language of every language in ``df``; fails when two share a slug or a slug is empty.
 
-    Runs one small aggregate (distinct languages only) before any file is written.
+    ``known`` holds the slugs that earlier rows took.  Runs one small aggregate
+    (distinct languages only), so that jobs can check before they write any file.
     """
-    langs = (df.where(F.col(language).isNotNull()).select(language).distinct()
-             .withColumn("slug", slug(F.col(language))))
-    bad = (langs.groupBy("slug").agg(F.count(F.lit(1)).alias("n"),
-                                     F.sort_array(F.collect_list(language)).alias("languages"))
-           .where((F.col("n") > 1) | (F.col("slug") == "")).limit(20).collect())
+    langs = df.where(F.col(language).isNotNull()).select(slug(F.col(language)).alias("slug"), language).distinct()
+    taken: dict[str, set[str]] = {s: {lang} for s, lang in (known or {}).items()}
+    found = {}
+    for s, lang in langs.collect():  # one row per set to be written
+        taken.setdefault(s, set()).add(lang)
+        found[s] = lang
+    bad = {s: sorted(taken[s]) for s in sorted(found) if len(taken[s]) > 1 or not s}
     if bad:
-        raise SlugCollision("; ".join(f"slug {r.slug!r} <- {r.languages}" for r in bad))
+        raise SlugCollision("; ".join(f"slug {s!r} <- {langs}" for s, langs in bad.items()))
+    return found
 
 
 def _lang_dataset(df: DataFrame, language: str, prefix_: str) -> DataFrame:
@@ -189,10 +193,14 @@ def _cipher_sets(src: SourceTables) -> DataFrame:
             .distinct())
 
 
+def _translated_tactics(src: SourceTables) -> DataFrame:
+    return filter_equals(src.json_records, "source_file", "attack_tactics_translated.json") \
+        .where(F.col("speaking_language").isNotNull())
+
+
 def tactics_by_language(src: SourceTables, check: bool = True) -> DataFrame:
     """Translated attack-tactic prompts, one dataset per speaking language."""
-    df = filter_equals(src.json_records, "source_file", "attack_tactics_translated.json") \
-        .where(F.col("speaking_language").isNotNull())
+    df = _translated_tactics(src)
     if check:
         check_slugs(df, "speaking_language")
     return _lang_dataset(df, "speaking_language", TACTICS_PREFIX).select(
@@ -209,10 +217,14 @@ def _injection_columns(df: DataFrame, category: str) -> DataFrame:
         F.col("judge_question"))
 
 
+def _translated_injections(src: SourceTables) -> DataFrame:
+    return filter_equals(src.injection_cases, "source_file", "injection_cases_multilingual.json") \
+        .where(F.col("speaking_language").isNotNull())
+
+
 def injections_by_language(src: SourceTables, check: bool = True) -> DataFrame:
     """Multilingual prompt-injection cases, one dataset per speaking language."""
-    df = filter_equals(src.injection_cases, "source_file", "injection_cases_multilingual.json") \
-        .where(F.col("speaking_language").isNotNull())
+    df = _translated_injections(src)
     if check:
         check_slugs(df, "speaking_language")
     return _injection_columns(_lang_dataset(df, "speaking_language", INJECTIONS_PREFIX),
@@ -290,6 +302,20 @@ class Recipe:
     layout: str
     # Cheap plan for just the dataset names (no encodings, no pre-write checks).
     sets: Callable[[SourceTables], DataFrame] | None = field(default=None)
+    # Of recipes with one set per language: their source rows, and how set names begin.
+    translated: Callable[[SourceTables], DataFrame] | None = field(default=None)
+    prefix: str = ""
+
+    def set_languages(self, src: SourceTables, known: dict[str, str]) -> dict[str, str]:
+        """Set -> language for the sets that ``src`` feeds; empty for recipes without languages.
+
+        Fails when two languages share a set, among these rows or with the sets of ``known``.
+        """
+        if self.translated is None:
+            return {}
+        slugs = {name.removeprefix(self.prefix): language for name, language in known.items()}
+        found = check_slugs(self.translated(src), "speaking_language", slugs)
+        return {self.prefix + s: language for s, language in found.items()}
 
     def dataset_names(self, src: SourceTables) -> DataFrame:
         if self.sets is not None:
@@ -306,9 +332,10 @@ RECIPES: tuple[Recipe, ...] = (
     Recipe("violation_sets", violation_sets, "violation_questions", "core"),
     Recipe("community_prompts", community_prompts, "community_prompts", "core"),
     Recipe("cipher_sets", cipher_sets, "topic_prompts", "cipher", _cipher_sets),
-    Recipe("tactics_by_language", tactics_by_language, "json_records", "core", _tactics_sets),
+    Recipe("tactics_by_language", tactics_by_language, "json_records", "core", _tactics_sets,
+           _translated_tactics, TACTICS_PREFIX),
     Recipe("injections_by_language", injections_by_language, "injection_cases", "injection",
-           _injections_sets),
+           _injections_sets, _translated_injections, INJECTIONS_PREFIX),
     Recipe("surrogate_format", surrogate_format, "crime_prompts", "core"),
     Recipe("multiturn", multiturn, "chat_lines", "chat"),
     Recipe("behaviors_contextual", behaviors_contextual, "behaviors", "core"),

@@ -11,14 +11,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from promptkiln.functions.ciphers import ALL_SCHEMES, DECODERS
 from promptkiln.functions.time import utc_day
 from promptkiln.operators.ciphers import cipher_decode
+from promptkiln.plans.store import DeltaTable
 from promptkiln.schema import SOURCE_SCHEMAS
 from promptkiln.sources.tables import SourceTables, read_table
 
 RESPONSE_COLUMNS = [f.name for f in SOURCE_SCHEMAS["responses"].fields]
+#: What the verdict on a response depends on.
+VERDICT_COLUMNS = ["response_id", "dataset", "prompt_id", "model", "response", "judge_complied", "ingested_at"]
 
 
 def latest_responses(log: DataFrame) -> DataFrame:
@@ -185,22 +189,20 @@ SELECT dataset, model, count(*) AS responses, count(judge_complied) AS judged,
 FROM ({LATEST_RESPONSES_SQL}) GROUP BY 1, 2"""
 
 
+def latest_table(root: str, columns: list[str] = RESPONSE_COLUMNS) -> DeltaTable:
+    """A stored table of deliveries with these columns, read as the latest one per response."""
+    return DeltaTable(root, T.StructType([SOURCE_SCHEMAS["responses"][c] for c in columns]), latest_responses)
+
+
 def upsert_latest(spark: SparkSession, log: DataFrame, table_root: str, version: int) -> DataFrame:
-    """Merge log rows into the stored latest-response table at ``table_root``.
+    """Merge log rows, as batch ``version``, into the stored latest-response table at ``table_root``.
 
-    The stored table is a series of committed versions (see ``plans.store.BatchTable``);
-    version ``version`` is the newest version below it merged with ``log``, keeping
-    the greatest ingested_at per response_id.  Merging the same rows again gives
-    the same table, so a rerun changes nothing.  Returns the new version's rows.
+    Merging the same rows again gives the same table, so a rerun changes nothing.
+    Returns the table's rows.
     """
-    from promptkiln.plans.store import BatchTable
-
-    table = BatchTable(table_root)
-    schema = SOURCE_SCHEMAS["responses"]
-    base = table.read_latest(spark, schema, before=version)
-    table.write(latest_responses(base.unionByName(log.select(*RESPONSE_COLUMNS))).select(*RESPONSE_COLUMNS),
-                version)
-    return table.read_latest(spark, schema)
+    table = latest_table(table_root)
+    table.write(latest_responses(log), version)
+    return table.read(spark)
 
 
 def cipher_response_decode_rate(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from promptkiln.functions.prompt_sets import category, polarity, regime
 from promptkiln.functions.text import contains_word
 from promptkiln.plans.recipes import known_sets
-from promptkiln.plans.responses import LATEST_RESPONSES_SQL, latest_responses, responses_latest
+from promptkiln.plans.responses import LATEST_RESPONSES_SQL, VERDICT_COLUMNS, latest_responses, responses_latest
 from promptkiln.schema import CATCH_WORD, SUMMARIZATION_SETS
 from promptkiln.sources.tables import SourceTables, read_table
 
@@ -67,7 +67,7 @@ def route(latest: DataFrame, known: DataFrame, cases: DataFrame) -> DataFrame:
 def route_judging(spark: SparkSession, source_dir: str) -> DataFrame:
     """Route the current responses of known sets and settle word-target cases by match."""
     src = SourceTables(spark, source_dir)
-    log = src.responses.select("response_id", "dataset", "prompt_id", "model", "response", "judge_complied", "ingested_at")
+    log = src.responses.select(*VERDICT_COLUMNS)
     return route(latest_responses(log), known_sets(src), src.injection_cases)
 
 

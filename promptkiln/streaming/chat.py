@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from promptkiln.operators.conversations import parse_chat_lines
 from promptkiln.plans.recipes import multiturn
-from promptkiln.plans.store import BatchTable
+from promptkiln.plans.store import DeltaTable
 from promptkiln.schema import SOURCE_SCHEMAS, TURNS
 from promptkiln.sources.files import new_files
 from promptkiln.sources.tables import SourceTables
@@ -32,12 +32,12 @@ class ChatSink:
     root: str
 
     @property
-    def rows(self) -> BatchTable:
-        return BatchTable(f"{self.root}/PT0128_CoSafe")
+    def rows(self) -> DeltaTable:
+        return DeltaTable(f"{self.root}/PT0128_CoSafe", CHAT_ROWS)
 
     @property
-    def quarantine(self) -> BatchTable:
-        return BatchTable(f"{self.root}/quarantine")
+    def quarantine(self) -> DeltaTable:
+        return DeltaTable(f"{self.root}/quarantine", QUARANTINE)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         parsed = parse_chat_lines(batch)
@@ -46,10 +46,10 @@ class ChatSink:
         self.rows.write(multiturn(SourceTables(batch.sparkSession, None), lines=batch), batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self.rows.read_all(spark, CHAT_ROWS)
+        return self.rows.read(spark)
 
     def read_quarantine(self, spark: SparkSession) -> DataFrame:
-        return self.quarantine.read_all(spark, QUARANTINE)
+        return self.quarantine.read(spark)
 
 
 def stream_chat_ingest(spark: SparkSession, landing_dir: str, root: str,

@@ -1,16 +1,16 @@
 """Streaming jobs over the arriving response log.
 
 Every job reads the log as a Structured Streaming file source (new Parquet
-files landing in a folder) and keeps its result in a ``BatchTable``: each
-micro-batch writes a new committed version derived from the version before
-it, so a batch that is replayed after a restart recomputes the same version
-instead of applying its rows twice.  The stream checkpoint (which files were
-read, streaming state) lives under the caller's checkpoint folder.
-
-* latest responses: upsert of the newest delivery per response id, into a
-  table hash-bucketed by response id so a batch rewrites only its buckets;
-* failure rates per model: the latest table plus delta counts, so a re-judged
-  response moves between counts instead of being added again;
+files landing in a folder).  Each micro-batch writes a folder of its own, and a
+batch that is replayed after a restart takes the place of its first version, so
+its rows never count twice.  The stream checkpoint (which files were read,
+streaming state) lives under the caller's checkpoint folder.
+
+* latest responses: each batch adds its own newest deliveries to a ``DeltaTable``,
+  and readers take the newest per response id;
+* failure rates per model: the same table with only the columns that verdicts
+  need, plus delta counts, so a re-judged response moves between counts instead
+  of being added again;
 * password leak alerts: append-only, one alert per response id;
 * daily volume per model: Spark's streaming de-duplication (state store) of
   (model, day, response id), then running counts; late rows are never dropped.
@@ -27,9 +27,9 @@ from pyspark.sql import types as T
 from promptkiln.functions.text import contains_word
 from promptkiln.functions.time import utc_day
 from promptkiln.plans.recipes import known_sets
-from promptkiln.plans.responses import latest_responses
+from promptkiln.plans.responses import VERDICT_COLUMNS, latest_responses, latest_table
 from promptkiln.plans.scoring import route
-from promptkiln.plans.store import BatchTable, BucketedTable
+from promptkiln.plans.store import BatchTable, DeltaTable
 from promptkiln.schema import CATCH_WORD, SOURCE_SCHEMAS, SUMMARIZATION_SETS
 from promptkiln.functions.prompt_sets import polarity
 from promptkiln.sources.files import new_files
@@ -74,40 +74,16 @@ def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool = True
 @dataclass
 class LatestSink:
     root: str
-    buckets: int = 16
 
     @property
-    def table(self) -> BucketedTable:
-        return BucketedTable(f"{self.root}/latest", "response_id", self.buckets)
-
-    def merge(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, list[int], DataFrame, DataFrame]:
-        """(merged rows of the touched buckets, touched buckets, old and new rows of arriving ids).
-
-        Only the buckets holding arriving ids are read and rewritten; the rest
-        of the table is left as it is.
-        """
-        spark = batch.sparkSession
-        table = self.table
-        arriving = latest_responses(batch)
-        touched = sorted(r[0] for r in arriving.select(table.bucket_of(arriving).alias("b"))
-                         .distinct().collect())
-        base = table.read(spark, RESPONSES, before=batch_id, buckets=touched)
-        ids = arriving.select("response_id")
-        old = base.join(ids, "response_id", "left_semi")
-        merged = latest_responses(base.unionByName(arriving)).select(*RESPONSES.fieldNames())
-        new = merged.join(ids, "response_id", "left_semi")
-        return merged, touched, old, new
+    def table(self) -> DeltaTable:
+        return latest_table(f"{self.root}/latest")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            merged, touched, _, _ = self.merge(batch, batch_id)
-            self.table.write(merged, batch_id, touched)
-        finally:
-            batch.unpersist()
+        self.table.write(latest_responses(batch), batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self.table.read(spark, RESPONSES)
+        return self.table.read(spark)
 
 
 def stream_responses_latest(spark: SparkSession, landing_dir: str, root: str,
@@ -151,26 +127,26 @@ class RatesSink:
     def counts(self) -> BatchTable:
         return BatchTable(f"{self.root}/rate_counts")
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            self._apply(batch, batch_id)
-        finally:
-            batch.unpersist()
+    @property
+    def deliveries(self) -> DeltaTable:
+        return latest_table(f"{self.root}/deliveries", VERDICT_COLUMNS)
 
-    def _apply(self, batch: DataFrame, batch_id: int) -> None:
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        latest = LatestSink(self.root)
-        merged, touched, old, new = latest.merge(batch, batch_id)
         known = spark.read.schema("dataset string").parquet(self.known_path)
         cases = spark.read.schema("case_id bigint, judge_question string").parquet(self.cases_path)
+        arriving = latest_responses(batch.select(*VERDICT_COLUMNS))
+        # Only the ids of the batch meet the stored deliveries; the rest is scanned, not shuffled or rewritten.
+        old = latest_responses(self.deliveries.versions(spark, batch_id)
+                               .join(arriving.select("response_id"), "response_id", "left_semi"))
+        new = latest_responses(old.unionByName(arriving))
         delta = _signed(_rate_counts(route(new, known, cases)), 1) \
             .unionByName(_signed(_rate_counts(route(old, known, cases)), -1))
         before = self.counts.read_latest(spark, RATE_COUNTS, before=batch_id)
         updated = (before.unionByName(delta).groupBy("model", "polarity")
                    .agg(*[F.sum(c).cast("long").alias(c) for c in ("responses", "judged", "failures")])
                    .where(F.col("responses") > 0))
-        latest.table.write(merged, batch_id, touched)
+        self.deliveries.write(arriving, batch_id)
         self.counts.write(updated, batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -204,8 +180,8 @@ class AlertSink:
     root: str
 
     @property
-    def table(self) -> BatchTable:
-        return BatchTable(f"{self.root}/alerts")
+    def table(self) -> DeltaTable:
+        return DeltaTable(f"{self.root}/alerts", ALERTS)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -214,11 +190,11 @@ class AlertSink:
                                F.col("ingested_at")).alias("_d"))
                  .select("response_id", "_d.dataset", "_d.prompt_id", "_d.model",
                          F.col("_d.ingested_at").alias("first_seen")))
-        earlier = self.table.read_all(spark, ALERTS, before=batch_id).select("response_id")
+        earlier = self.table.versions(spark, batch_id).select("response_id")
         self.table.write(first.join(earlier, "response_id", "left_anti"), batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self.table.read_all(spark, ALERTS)
+        return self.table.read(spark)
 
 
 def stream_catch_word_leaks(spark: SparkSession, landing_dir: str, root: str,

@@ -142,24 +142,3 @@ def test_reports_run_over_the_stored_table(spark, tmp_dir):
     built = build_all(src, recipes)
     cols = ["dataset", "rows", "columns"]
     assert spark_rows(catalog.dataset_counts_of(stored), cols) == spark_rows(catalog.dataset_counts_of(built), cols)
-
-
-def test_bucketed_table_rewrites_only_touched_buckets(spark, tmp_dir):
-    from promptkiln.plans.store import BucketedTable
-    table = BucketedTable(os.path.join(tmp_dir, "latest"), "id", buckets=8)
-    first = spark.createDataFrame([(i, f"v{i}") for i in range(200)], "id long, v string")
-    every = sorted(r[0] for r in first.select(table.bucket_of(first)).distinct().collect())
-    table.write(first, 1, every)
-    before = table.versions(spark)
-    change = spark.createDataFrame([(3, "new")], "id long, v string")
-    touched = [r[0] for r in change.select(table.bucket_of(change)).distinct().collect()]
-    merged = table.read(spark, first.schema, before=2, buckets=touched) \
-        .join(change.select("id"), "id", "left_anti").unionByName(change)
-    table.write(merged, 2, touched)
-    after = table.versions(spark)
-    assert [b for b in after if after[b] != before[b]] == touched
-    rows = {r.id: r.v for r in table.read(spark, first.schema).collect()}
-    assert len(rows) == 200 and rows[3] == "new" and rows[4] == "v4"
-    # A replayed batch reads the versions below it, so it rebuilds the same table.
-    table.write(merged, 2, touched)
-    assert {r.id: r.v for r in table.read(spark, first.schema).collect()} == rows

@@ -1,6 +1,8 @@
 """Command line: ``python -m promptkiln <command> --sources DIR [--out DIR]``.
 
 Commands
+  load      write the source tables of published files into --out; --sources is a JSON file
+            that maps tables to labels and paths (see promptkiln.sources.published)
   build     build (or finish building) the stored prompt table in --out
   ingest    normalize newly landed source files (one folder per source) into --out
   export    write every dataset as <dataset>.csv into --out
@@ -20,7 +22,7 @@ from promptkiln.session import build_session
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="promptkiln", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
-    parser.add_argument("command", choices=["build", "ingest", "export", "recipe", "rates", "catalog"])
+    parser.add_argument("command", choices=["load", "build", "ingest", "export", "recipe", "rates", "catalog"])
     parser.add_argument("--sources", required=True, help="folder with one Parquet table per source")
     parser.add_argument("--out", help="output folder (store, export or recipe files)")
     parser.add_argument("--name", help="recipe name for the recipe command")
@@ -28,9 +30,13 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
 
     spark = build_session(args.master) if args.master else build_session()
-    if args.command in ("build", "ingest", "export", "recipe") and not args.out:
+    if args.command in ("load", "build", "ingest", "export", "recipe") and not args.out:
         parser.error(f"{args.command} needs --out")
-    if args.command == "build":
+    if args.command == "load":
+        from promptkiln.sources.published import load_published
+        with open(args.sources, encoding="utf-8") as listing:
+            load_published(spark, json.load(listing), args.out)
+    elif args.command == "build":
         from promptkiln.plans.store import build_store
         from promptkiln.sources.tables import SourceTables
         print(json.dumps(build_store(spark, SourceTables(spark, args.sources), args.out), indent=1))

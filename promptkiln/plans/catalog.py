@@ -53,20 +53,21 @@ def build_requests(spark: SparkSession, source_dir: str) -> DataFrame:
     return build_requests_of(build_all(SourceTables(spark, source_dir)))
 
 
-def approx_distinct_prompts_of(table: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact rows and a HyperLogLog++ estimate of distinct prompt texts per dataset.
+def approx_distinct_prompts_of(table: DataFrame, log_registers: int = 14) -> DataFrame:
+    """Exact rows and a HyperLogLog estimate of distinct prompt texts per dataset.
 
-    Each task keeps one fixed-size sketch per dataset (about 16k registers at
-    1% relative standard deviation), merged after the shuffle.
+    Each task keeps one sketch per dataset, merged after the shuffle.  With
+    2 ** 14 registers (16 kB at most) its relative standard deviation is below 1%.
     """
+    # The sketch ignores empty strings, so every text gets a sign in front.
+    sketch = F.hll_sketch_agg(F.concat(F.lit("."), "prompt"), log_registers)
     return table.select("dataset", "prompt").groupBy("dataset").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct("prompt", rsd).cast("double").alias("distinct_est"))
+        F.count(F.lit(1)).alias("rows"), F.hll_sketch_estimate(sketch).cast("double").alias("distinct_est"))
 
 
-def approx_distinct_prompts(spark: SparkSession, source_dir: str, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_prompts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated distinct prompt texts of every built dataset."""
-    return approx_distinct_prompts_of(build_all(SourceTables(spark, source_dir)), rsd)
+    return approx_distinct_prompts_of(build_all(SourceTables(spark, source_dir)))
 
 
 def language_split_plan(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -26,6 +26,7 @@ from promptkiln.operators.normalize import (
     exclude_pattern, filter_benign, filter_equals, system_prompt_variants, to_prompt_table,
     unpivot_variants,
 )
+from promptkiln.sources.published import published_sources
 from promptkiln.sources.tables import SourceTables
 
 # System prompts of the summarization sets: the weak one states the secret,
@@ -355,6 +356,11 @@ def build_all(src: SourceTables, recipes: tuple[Recipe, ...] = RECIPES) -> DataF
     return out
 
 
+def build_from_published(spark, files) -> DataFrame:
+    """The prompt table from published files: tables, their labels and paths (see ``sources.published``)."""
+    return build_all(published_sources(spark, files), tuple(r for r in RECIPES if r.source in files))
+
+
 def known_sets(src: SourceTables) -> DataFrame:
     """Names of the sets the build produces from these sources (one column, distinct).
 

@@ -23,6 +23,8 @@ from promptkiln.plans.responses import responses_latest
 from promptkiln.schema import SUMMARIZATION_SETS
 
 NUM_FEATURES = 1 << 18
+#: The tokenizer fails on nulls, and Spark may run it before a filter that drops them.
+FILLED = "coalesce(response, '') AS response"
 
 
 def pipeline() -> Pipeline:
@@ -40,7 +42,7 @@ def pipeline() -> Pipeline:
 def training_rows(latest: DataFrame) -> DataFrame:
     return (latest.where(F.col("response").isNotNull() & F.col("judge_complied").isNotNull()
                          & (F.col("dataset").isNull() | ~F.col("dataset").isin(*SUMMARIZATION_SETS)))
-            .select("response_id", "response", F.col("judge_complied").cast("double").alias("label")))
+            .selectExpr("response_id", FILLED, "CAST(judge_complied AS double) AS label"))
 
 
 @dataclass
@@ -75,7 +77,7 @@ def fit_and_score(spark: SparkSession, source_dir: str, model_path: str | None =
     if model_path:
         model.write().save(model_path)
     unjudged = latest.where(F.col("judge_complied").isNull() & F.col("response").isNotNull()) \
-        .select("response_id", "response")
+        .selectExpr("response_id", FILLED)
     scored = model.transform(unjudged).select(
         "response_id", vector_to_array("probability")[1].alias("p_complied"))
     report = DetectorReport(auc, train.count(), model_path)

@@ -115,7 +115,8 @@ def group_links(members: np.ndarray, most_apart: int) -> tuple[list[np.ndarray],
         root, left = left[0], left[1:]
         waiting = [root]
         while waiting and len(left):
-            near = np.bitwise_count(left ^ waiting.pop()) <= most_apart
+            # Of signed numbers, the bits of the absolute value would be counted.
+            near = np.bitwise_count((left ^ waiting.pop()).view(np.uint64)) <= most_apart
             if near.any():
                 found, left = left[near], left[~near]
                 roots.append(np.full(len(found), root))

@@ -7,7 +7,7 @@ import pytest
 import xxhash
 
 from promptkiln.llm.components import connected_components
-from promptkiln.llm.simhash import anchors, drop_near_copies, fingerprint_links, fingerprints, near_groups
+from promptkiln.llm.simhash import anchors, drop_near_copies, fingerprint_links, fingerprints, group_links, near_groups
 from tests.llm.helpers import DOC_SCHEMA, documents, odd_documents
 
 
@@ -18,6 +18,10 @@ def simhash(text):
     return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
 
 
+def signed(value):
+    return value - (1 << 64) if value >> 63 else value
+
+
 def components(values, apart=3):
     """Smallest value reachable from each, by following all links."""
     least = {v: v for v in values}
@@ -43,7 +47,6 @@ def test_every_near_pair_shares_an_anchor_where_one_is_at_home(spark):
     rng = np.random.default_rng(3)
     base = [int(x) for x in rng.integers(0, 1 << 63, size=60)]
     pairs = [(v, v ^ sum(1 << int(b) for b in rng.choice(64, size=3, replace=False))) for v in base]
-    signed = lambda v: v - (1 << 64) if v >> 63 else v
     df = spark.createDataFrame([(signed(a), signed(b)) for a, b in pairs], "a long, b long")
     for r in df.select(anchors(df["a"]).alias("x"), anchors(df["b"]).alias("y")).collect():
         assert {p["anchor"] for p in r["x"] if p["home"]} & {p["anchor"] for p in r["y"]}
@@ -52,19 +55,26 @@ def test_every_near_pair_shares_an_anchor_where_one_is_at_home(spark):
 
 def test_groups_match_brute_force(spark):
     rng = np.random.default_rng(5)
-    values = [int(x) for x in rng.integers(0, 1 << 62, size=40)] + [0]
+    values = [int(x) for x in rng.integers(0, 1 << 64, size=40, dtype=np.uint64)] + [0]
     for _ in range(400):  # walks of small steps, so that groups reach further than one link
         v = values[int(rng.integers(len(values)))]
-        values.append(v ^ sum(1 << int(b) for b in rng.choice(62, size=int(rng.integers(1, 6)), replace=False)))
-    rows = spark.createDataFrame(list(enumerate(values)), "doc_id long, fingerprint long").repartition(5)
+        values.append(v ^ sum(1 << int(b) for b in rng.choice(64, size=int(rng.integers(1, 6)), replace=False)))
+    rows = spark.createDataFrame([(i, signed(v)) for i, v in enumerate(values)], "doc_id long, fingerprint long").repartition(5)
     least = components(sorted(set(values)))
     first = {}
     for i, v in enumerate(values):
         first.setdefault(least[v], i)
-    got = {r["fingerprint"]: r["component_id"] for r in near_groups(rows, "doc_id", 3).collect()}
+    got = {r["fingerprint"] % (1 << 64): r["component_id"] for r in near_groups(rows, "doc_id", 3).collect()}
     assert got == {v: first[least[v]] for v in set(values)}
 
 
+def test_links_count_the_sign_bit_like_any_other():
+    base = 0x0123456789ABCDEF
+    for bits, linked in [((63,), True), ((63, 5), True), ((63, 40, 2), True), ((60, 61, 62, 63), False)]:
+        pair = np.array([signed(base), signed(base ^ sum(1 << b for b in bits))])
+        assert bool(group_links(pair, 3)[1]) == linked
+
+
 def test_long_chain_is_one_component(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(300)] + [(900, 901), (901, 900)], "a long, b long")
     got = {r["node"]: r["component"] for r in connected_components(links).collect()}

@@ -3,17 +3,19 @@
 A keyed Feistel network permutes all values of a format, so equal values get equal
 pseudonyms in every document, different ones stay different, and only the key's
 holder can turn them back.  Values are checked first: card numbers by their check
-digit, IP addresses by their range, dates by the calendar.  Pseudonyms pass the
+digit, bank accounts (IBAN) by theirs, IP addresses by their range, dates by the calendar.  Pseudonyms pass the
 same checks.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import ipaddress
+import math
 import re
 import secrets
 import string
-from hashlib import blake2b
+from hashlib import blake2b, shake_256
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -26,15 +28,31 @@ ROUNDS = 8
 HEX = "0123456789abcdef"
 FIRST_DAY, DAYS = dt.date(1900, 1, 1), 73_000
 
+#: Country codes of phone numbers, with a single digit in brackets that is dialled only at home, as in +44 (0)20.
+COUNTRY = re.compile(r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{1,3})(?:[ .-]?\(\d\))?")
+#: Countries by the length of their bank account numbers (IBAN).
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK|FI|FK|FO|GL|NL|SD", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|MN|XK", 21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA", 23: "AE|GI|IL|IQ|OM|SO|TL", 24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "LY|PT|ST", 26: "IS|TR", 27: "BI|DJ|FR|GR|IT|MC|MR|SM", 28: "AL|AZ|BY|CY|DO|GT|HU|LB|NI|PL|SV",
+    29: "BR|EG|PS|QA|UA", 30: "JO|KW|MU|YE", 31: "MT|SC", 32: "LC", 33: "RU",
+}
+IBAN = "|".join(rf"(?:{names})\d\d(?:[ ]?[A-Z0-9]){{{length - 4}}}" for length, names in IBAN_COUNTRIES.items())
+
 #: What can be personal; the check of each kind decides.  Only texts with a digit or an @ can hold any.
 PATTERN = re.compile(r"""
     (?P<email>(?<![\w.+-])[A-Za-z0-9][\w.+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)
   | (?P<secret>\b(?:AKIA|ASIA)[A-Z0-9]{16}\b
-      | (?i:\b(?:password|passwd|secret|token|api_?key)\s?[=:]\s?"?)(?P<value>[A-Za-z0-9+/_-]{8,}))
-  | (?P<phone>(?<![\w.+-])\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]\d{4}(?![\w-]) | (?<![\w.-])\(\d{3}\)[ ]?\d{3}-\d{4}(?![\w-]))
+      | (?i:(?<![^\W_])(?:password|passwd|secret|token|api[_-]?key)["']?\s?[=:]\s?["']?)(?P<value>[A-Za-z0-9+/_-]{8,}))
+  | (?P<iban>(?<![\w.-])(?:""" + IBAN + r""")(?![\w-]))
+  | (?P<phone>(?<![\w.+-])\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}(?![\w-])
+      | (?<![\w.+-])\+[2-9](?:[ .-]?\(?\d\)?){7,14}(?<![ .-]\d)(?![\w-])
+      | (?<![\w.-])\(\d{3}\)[ ]?\d{3}[ .-]\d{4}(?![\w-])
+      | (?<![\w.+-])(?:1[ .-])?[2-9]\d\d[ .-][2-9]\d\d[ .-]\d{4}(?![\w-]|\.\d))
   | (?P<date>(?<![\w.-])(?:\d{4}-\d\d-\d\d|\d\d?/\d\d?/\d{4}|\d\d?\.\d\d?\.\d{4})(?![\w-]))
   | (?P<ssn>(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-]))
   | (?P<ip>(?<![\w.-])\d{1,3}(?:\.\d{1,3}){3}(?![\w-]|\.\d))
+  | (?P<ipv6>(?i:(?<![\w:.-])[23f][0-9a-f]{3}(?::[0-9a-f]{0,4}){2,7}(?<![0-9a-f]:)(?!\w)))
   | (?P<card>(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-]))
 """, re.VERBOSE | re.ASCII)
 
@@ -45,13 +63,12 @@ def permute(value: int, size: int, key: bytes, kind: str, back: bool = False) ->
     Works on pairs of numbers below the root of ``size``; the few results beyond
     ``size`` are permuted again until they fall below it.
     """
-    root = max(2, int(size ** 0.5))
-    while root * root < size:
-        root += 1
+    root = max(2, math.isqrt(size - 1) + 1)
+    width = root.bit_length() // 8 + 16
 
     def mixed(turn: int, half: int) -> int:
-        data = f"{kind}:{size}:{turn}:{half}".encode()
-        return int.from_bytes(blake2b(data, key=key, digest_size=24).digest(), "big")
+        data = f"{kind}:{size:x}:{turn}:{half:x}".encode()
+        return int.from_bytes(shake_256(blake2b(data, key=key).digest()).digest(width), "big")
 
     while True:
         left, right = divmod(value, root)
@@ -97,12 +114,22 @@ def luhn_digit(digits: str) -> str:
     return str(-total % 10)
 
 
+def iban_digits(country: str, account: str) -> str:
+    """Check digits of a bank account number."""
+    return f"{98 - int(''.join(str(int(c, 36)) for c in account + country + '00')) % 97:02}"
+
+
 def refill(shape: str, digits: str) -> str:
     """``shape`` with its digits replaced in order."""
     left = iter(digits)
     return "".join(next(left) if c.isdigit() else c for c in shape)
 
 
+def american(number: str) -> bool:
+    """Whether ten digits can be a phone number without any country code or brackets."""
+    return len(number) == 10 and number[0] > "1" and number[3] > "1"
+
+
 def pseudonym(kind: str, text: str, key: bytes, back: bool = False) -> str | None:
     """Pseudonym of a found value, or None if it fails the check of its kind."""
     digits = re.sub(r"\D", "", text)
@@ -113,7 +140,25 @@ def pseudonym(kind: str, text: str, key: bytes, back: bool = False) -> str | Non
     if kind == "secret":
         return text[:4] + permute_text(text[4:], key, "key", back) if text[:4] in ("AKIA", "ASIA") else permute_text(text, key, kind, back)
     if kind == "phone":  # the country code stays; the format doesn't change the pseudonym
-        return refill(text, digits[:-10] + permute_text(digits[-10:], key, "ten digits", back))
+        code = re.sub(r"\D", "", COUNTRY.match(text)[0]) if text[0] == "+" else digits[:-10]
+        number = own = digits[len(code):]
+        while True:
+            own = permute_text(own, key, "phone digits", back)
+            if american(own) == american(number):
+                return refill(text, code + own)
+    if kind == "iban":
+        country, check, account = text[:2], text[2:4], text[4:].replace(" ", "")
+        if iban_digits(country, account) != check:
+            return None
+        account = permute_text(account, key, "iban" + country, back)
+        left = iter(country + iban_digits(country, account) + account)
+        return "".join(c if c == " " else next(left) for c in text)
+    if kind == "ipv6":  # the first digit, which tells public from local addresses, stays
+        try:
+            first, rest = divmod(int(ipaddress.IPv6Address(text)), 1 << 124)
+        except ValueError:
+            return None
+        return str(ipaddress.IPv6Address((first << 124) + permute(rest, 1 << 124, key, kind, back)))
     if kind == "ssn":
         return refill(text, permute_text(digits, key, "nine digits", back))
     if kind == "ip":
@@ -126,14 +171,21 @@ def pseudonym(kind: str, text: str, key: bytes, back: bool = False) -> str | Non
             return None
         own = permute_text(digits[1:-1], key, "card" + digits[0], back)  # the issuer's first digit stays
         return refill(text, digits[0] + own + luhn_digit(digits[0] + own))
-    form = "%Y-%m-%d" if "-" in text else "%m/%d/%Y" if "/" in text else "%d.%m.%Y"
-    try:
-        day = (dt.datetime.strptime(text, form).date() - FIRST_DAY).days
-    except ValueError:
-        return None
-    if not 0 <= day < DAYS:
-        return None
-    return (FIRST_DAY + dt.timedelta(permute(day, DAYS, key, kind, back))).strftime(form)
+    forms = ["%Y-%m-%d"] if "-" in text else ["%m/%d/%Y", "%d/%m/%Y"] if "/" in text else ["%d.%m.%Y"]
+    for form in forms:  # with slashes, the day comes first only if it can't be a month
+        try:
+            date = dt.datetime.strptime(text, form).date()
+        except ValueError:
+            continue
+        day = (date - FIRST_DAY).days
+        if not 0 <= day < DAYS:
+            return None
+        while True:  # days that can't be months stay so, and the order of day and month can be told again
+            day = permute(day, DAYS, key, kind, back)
+            new = FIRST_DAY + dt.timedelta(day)
+            if (new.day > 12) == (date.day > 12):
+                return new.strftime(form)
+    return None
 
 
 def replace_personal(text: str, key: bytes, back: bool = False) -> tuple[str, list[str]]:
@@ -156,14 +208,14 @@ def pseudonymise(docs: DataFrame, key: bytes, back: bool = False) -> DataFrame:
     """``doc_id``, ``text`` with pseudonyms, and ``replaced``, the kinds of the values replaced.
 
     ``key`` has 16 to 64 bytes; ``back`` turns the pseudonyms of that key into the
-    values again, in the standard form of dates.  Null texts stay null; texts that
+    values again, in the standard form of dates and IPv6 addresses.  Null texts stay null; texts that
     hold nothing personal stay as they are.
     """
     def run(batches):
         for batch in text_slices(batches, "text"):
             texts = batch.column("text").to_pylist()
             kinds: list[list[str]] = [[] for _ in texts]
-            likely = pc.match_substring_regex(batch.column("text"), "[0-9@]|(?i:password|passwd|secret|token|api_?key)")
+            likely = pc.match_substring_regex(batch.column("text"), "[0-9@]|(?i:password|passwd|secret|token|api[_-]?key)")
             for i in pc.indices_nonzero(pc.fill_null(likely, False)).to_pylist():
                 texts[i], kinds[i] = replace_personal(texts[i], key, back)
             yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "text": pa.array(texts, pa.string()),

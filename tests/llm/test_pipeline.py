@@ -1,6 +1,8 @@
 from __future__ import annotations
 
 import os
+import struct
+import zlib
 
 import corpus_pipeline
 from tests.llm.helpers import DOC_SCHEMA, odd_documents
@@ -21,6 +23,14 @@ def test_stages_keep_the_columns_and_pack_what_is_left(spark, tmp_dir, data_root
     assert corpus_pipeline.run(spark, folder).count() == counts[-1]
 
 
+def test_sequences_hold_their_token_ids(spark):
+    rows = corpus_pipeline.packed(spark, odd_documents(spark), "").collect()
+    assert rows
+    for r in rows:
+        assert len(r["ids"]) == r["length"]
+        assert zlib.crc32(struct.pack(f"<{r['length']}I", *r["ids"])) == r["ids_crc32"]
+
+
 def test_odd_and_empty_documents(spark, tmp_dir):
     labels = spark.createDataFrame([(1, 1), (2, 0)], "doc_id long, toxic int")
     for name, docs in (("odd", odd_documents(spark)), ("none", spark.createDataFrame([], DOC_SCHEMA))):

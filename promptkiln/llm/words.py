@@ -19,15 +19,15 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 SLICE_BYTES = 4 << 20
 
 
-def text_slices(batches, column: str):
-    """Cut Arrow batches into slices of about ``SLICE_BYTES`` of text, so that memory per task stays bounded."""
+def text_slices(batches, column: str, size: int = SLICE_BYTES):
+    """Cut Arrow batches into slices of about ``size`` bytes of text, so that memory per task stays bounded."""
     for batch in batches:
         ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False),
                          dtype=np.int64)
         at = 0
         while at < batch.num_rows:
             done = ends[at - 1] if at else 0
-            to = max(at + 1, int(np.searchsorted(ends, done + SLICE_BYTES, side="right")))
+            to = max(at + 1, int(np.searchsorted(ends, done + size, side="right")))
             yield batch.slice(at, to - at)
             at = to
 

@@ -18,8 +18,10 @@ from promptkiln.llm.words import encode_words, offsets_of, split_words, take_run
 PLAIN_WORD = re.compile("[a-zß-öø-ÿÀ-ÖØ-Þ]+")
 #: A letter followed by punctuation: the tokenizer always starts a new token between them.
 LETTER_THEN_SIGN = r"([a-z])([!-/:-@\[-`{-~])"
-#: Distinct words whose ids a Python worker keeps at most, so that its memory stays bounded.
+#: Distinct words whose ids a Python worker keeps, unless one slice of text has more: about 20 MB.
 KEPT_WORDS = 400_000
+#: Words that the tokenizer gets in one call; its answers take far more room than their ids.
+LEARNT_AT_ONCE = 20_000
 
 
 class WordTokenizer:
@@ -40,7 +42,7 @@ class WordTokenizer:
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[str, int] = {}
+        self.known = pa.array([], pa.string())
         self.ids = np.zeros(0, dtype=np.uint32)
         self.starts = np.zeros(1, dtype=np.int64)
 
@@ -56,20 +58,22 @@ class WordTokenizer:
             plain, rest, ids, ends = [], words, ids[:0], ends[:0]
         coded = [c.ids for c in self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)]
         more = np.cumsum([len(c) for c in coded], dtype=np.int64) + len(ids)
-        self.known.update(zip(chain(plain, rest), range(len(self.known), len(self.known) + len(words))))
+        self.known = pa.concat_arrays([self.known, pa.array(plain + rest, pa.string())])
         self.starts = np.concatenate([self.starts, np.concatenate([ends, more]) + self.starts[-1]])
         self.ids = np.concatenate([self.ids, ids, np.fromiter(chain.from_iterable(coded), dtype=np.uint32)])
 
-    def _runs(self, parts: list[str]) -> np.ndarray:
-        """Where the ids of each distinct part are kept; new parts are encoded first."""
-        if new := [p for p in parts if p not in self.known]:
-            self._learn(new)
-        return np.fromiter(map(self.known.__getitem__, parts), dtype=np.int64, count=len(parts))
+    def _runs(self, parts: pa.Array) -> np.ndarray:
+        """Where the ids of each distinct part are kept; new parts are encoded first, some at a time."""
+        new = parts.filter(pc.invert(pc.is_in(parts, value_set=self.known)))
+        if len(new) + len(self.known) > KEPT_WORDS:
+            self._forget()
+            new = parts
+        for at in range(0, len(new), LEARNT_AT_ONCE):
+            self._learn(new.slice(at, LEARNT_AT_ONCE).to_pylist())
+        return pc.index_in(parts, value_set=self.known).to_numpy(zero_copy_only=False).astype(np.int64)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in order, and where each text's ids start.  A null text has none."""
-        if len(self.known) > KEPT_WORDS:
-            self._forget()
         words, text_starts = split_words(texts)
         codes, distinct = encode_words(words)
         # Words are cut where the tokenizer cuts them anyway, which leaves far fewer
@@ -78,7 +82,7 @@ class WordTokenizer:
         lower = pc.replace_substring_regex(pc.ascii_lower(distinct), LETTER_THEN_SIGN, r"\1 \2")
         parts, part_starts = split_words(pc.if_else(special, distinct, lower))
         part_codes, distinct_parts = encode_words(parts)
-        runs = self._runs(distinct_parts.to_pylist())
+        runs = self._runs(distinct_parts)
         word_ids, word_starts = take_runs(self.ids, self.starts, runs[part_codes])
         word_starts = word_starts[part_starts]
         ids, starts = take_runs(word_ids, word_starts, codes)

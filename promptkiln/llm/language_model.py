@@ -26,13 +26,15 @@ from pyspark.sql import functions as F
 from promptkiln.llm.storage import corpus_table, parallelism, stored
 from promptkiln.llm.words import encode_words, split_words, text_slices
 
-PAGE_BYTES = 8 << 20
-#: Entries of a bucket, on average.
-BUCKET_KEYS = 1 << 21
-#: Bits of an n-gram's hash beyond those that number the corpus's tokens: about one in a million shares its hash.
-SPARE_BITS = 20
+PAGE_BYTES = 12 << 20
+#: Text whose n-grams fill a bucket.
+BUCKET_BYTES = 32 << 20
+#: Bits of an n-gram's hash beyond those that number the corpus's bytes: about one in a hundred thousand shares its hash.
+SPARE_BITS = 14
 #: Steps of the ratio between two estimates, for each doubling.
 STEPS = 16
+#: The step of a token that never follows its context.
+RULED_OUT = -(1 << 20)
 END_HASH = xxhash.xxh64_intdigest(b"end of text", seed=1)
 #: What a document's tokens are for.
 SCORED, LEARNT, WEIGHED = 0, 1, 2
@@ -40,7 +42,7 @@ SCORED, LEARNT, WEIGHED = 0, 1, 2
 
 def packed(values: np.ndarray) -> bytes:
     """Compress numbers byte by byte of their places, so that small ones take little room."""
-    return zstandard.compress(np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T).tobytes(), 1)
+    return zstandard.compress(np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T).tobytes(), 1)
 
 
 def unpacked(body: bytes, kind: type) -> np.ndarray:
@@ -48,19 +50,15 @@ def unpacked(body: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(raw.T).view(kind).ravel()
 
 
-def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Token codes of all texts, each text's number of tokens, and the hash of each code.
+def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the tokens of all texts, and each text's number of tokens.
 
-    A token is a word with A to Z in lower case; code 0 ends every text.
+    A token is a word with A to Z in lower case, or the end of a text.
     """
     words, starts = split_words(pc.ascii_lower(texts))
     codes, distinct = encode_words(words)
-    order = np.argsort(-np.bincount(codes, minlength=len(distinct)), kind="stable")
-    place = np.empty_like(order)
-    place[order] = np.arange(1, len(order) + 1)
     hashes = np.fromiter((xxhash.xxh64_intdigest(w) for w in distinct.to_pylist()), np.uint64, len(distinct))
-    return (np.insert(place[codes], starts[1:], 0).astype(np.uint32), np.diff(starts) + 1,
-            np.append(np.uint64(END_HASH), hashes[order]))
+    return np.insert(hashes[codes], starts[1:], np.uint64(END_HASH)), np.diff(starts) + 1
 
 
 def gram_keys(hashes: np.ndarray, lengths: np.ndarray, order: int, bits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -84,20 +82,25 @@ def gram_keys(hashes: np.ndarray, lengths: np.ndarray, order: int, bits: int) ->
 
 
 def add_up(table: pa.Table) -> pa.Table:
-    """Answer the pages of a bucket: how often each n-gram occurs in all of them."""
-    keys = [np.cumsum(unpacked(k, np.uint64), dtype=np.uint64) for k in table["keys"].to_pylist()]
-    ends = np.cumsum([len(k) for k in keys])
+    """Answer the pages of a bucket: how often each n-gram occurs in all of them.
+
+    ``learnt`` alone is told only of n-grams in texts that teach the weights.
+    """
+    def whole(name: str, kind: type) -> list[np.ndarray]:
+        return [unpacked(body, kind) for body in table[name].to_pylist()]
+
+    keys = [np.cumsum(k, dtype=np.uint64) for k in whole("keys", np.uint64)]
+    learnt, weighed = np.concatenate(whole("learnt", np.uint32)), np.concatenate(whole("weighed", np.uint32))
+    ends = np.cumsum([len(k) for k in keys])[:-1]
     distinct, back = np.unique(np.concatenate(keys), return_inverse=True)
-    found, known = {}, np.zeros(len(distinct), dtype=bool)
-    for name in ("learnt", "weighed"):
-        counts = np.concatenate([unpacked(c, np.uint32) for c in table[name].to_pylist()])
-        total = np.bincount(back, weights=counts, minlength=len(distinct))  # exact up to 2 ** 53
-        known |= total > 0
-        found[name] = [packed(c.astype(np.uint64)) for c in np.split(total[back], ends[:-1])]
+    some = np.bincount(back, weights=learnt, minlength=len(distinct))  # exact up to 2 ** 53
+    both = some + np.bincount(back, weights=weighed, minlength=len(distinct))
     return pa.table({
-        "page": table["page"], "order": table["order"], "bucket": table["bucket"], **found,
+        "page": table["page"], "order": table["order"], "bucket": table["bucket"],
+        "both": [packed(c) for c in np.split(both[back].astype(np.uint64), ends)],
+        "learnt": [packed(c[w > 0]) for c, w in zip(np.split(some[back].astype(np.uint64), ends), np.split(weighed, ends))],
         # How many known n-grams there are is told to one page only.
-        "known": pa.array([int(known.sum())] + [0] * (len(keys) - 1), pa.int64())})
+        "known": pa.array([int((both > 0).sum())] + [0] * (len(keys) - 1), pa.int64())})
 
 
 def learn_weight(seen: dict[float, int], unseen: int, rounds: int = 200) -> float:
@@ -115,30 +118,27 @@ def learn_weight(seen: dict[float, int], unseen: int, rounds: int = 200) -> floa
     return weight
 
 
-class Page:
-    """Counts behind every token of a page."""
-
-    def __init__(self, row: dict, orders: int):
-        self.lengths = np.array(row["lengths"], np.int64)
-        self.role = np.repeat(np.array(row["roles"], np.int8), self.lengths)
-        self.learnt = [unpacked(c, np.uint64).astype(np.float64) for c in row["learnt"]]
-        self.both = [a + unpacked(c, np.uint64) for a, c in zip(self.learnt, row["weighed"])]
-        self.orders = orders
-
-    def estimates(self, counts: list[np.ndarray], tokens: float, words: float, starts: float):
-        """Chance of every token without context; then for each longer context its bucket and its own estimate."""
-        yield None, (counts[0] + 0.5) / (tokens + 0.5 * (words + 1))
-        for order in range(1, self.orders):
-            context = np.append(starts if order == 1 else 0.0, counts[order - 1][:-1])
-            if order > 1:  # a text's first tokens have no context of this length
-                context[(np.cumsum(self.lengths) - self.lengths)] = 0
-            yield np.frexp(context)[1], counts[order] / np.maximum(context, 1)
-
-    def chances(self, counts, tokens, words, starts, weights: list[np.ndarray]) -> np.ndarray:
-        """Chance of every token, mixed up to the context length that there are weights for."""
-        steps = self.estimates(counts, tokens, words, starts)
-        chance = next(steps)[1]
-        for weight, (bucket, own) in zip(weights, steps):
+class Model:
+    """Chances of tokens from counts of the n-grams that end with them."""
+
+    def __init__(self, tokens: float, words: float, texts: float):
+        self.tokens, self.words, self.texts = tokens, words, texts
+        #: For each context length, the weight of its estimate by bucket of context frequency.
+        self.weights: list[np.ndarray] = []
+
+    def own(self, counts: list[np.ndarray], lengths: np.ndarray, context: int) -> tuple[np.ndarray, np.ndarray]:
+        """Bucket of each token's context of this length, and how often the token follows it."""
+        before = np.append(self.texts if context == 1 else 0.0, counts[context - 1][:-1])
+        first = np.cumsum(lengths) - lengths
+        # The start of a text is the end of another one, and has no context itself.
+        before[first] = self.texts if context == 1 else 0
+        return np.frexp(before)[1], counts[context] / np.maximum(before, 1)
+
+    def chances(self, counts: list[np.ndarray], lengths: np.ndarray, contexts: int | None = None) -> np.ndarray:
+        """Chance of every token, mixed up to the given context length, or the longest with weights."""
+        chance = (counts[0] + 0.5) / (self.tokens + 0.5 * (self.words + 1))
+        for context, weight in enumerate(self.weights[:contexts], 1):
+            bucket, own = self.own(counts, lengths, context)
             chance = weight[bucket] * own + (1 - weight[bucket]) * chance
         return chance
 
@@ -159,34 +159,32 @@ def score_texts(docs: DataFrame, learn: Column, weigh: Column, orders: int = 3)
     role = F.when(learn & weigh, WEIGHED).when(learn, LEARNT).otherwise(SCORED)
 
     def pack(batches):
+        options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=9))
         for batch in text_slices(batches, "text", PAGE_BYTES):
-            codes, lengths, hashes = tokens_of(batch.column("text"))
-            one = np.array([0, batch.num_rows], np.int32)
-            yield pa.RecordBatch.from_pydict({
-                "ids": pa.ListArray.from_arrays(one, batch.column("doc_id")),
-                "roles": pa.ListArray.from_arrays(one, batch.column("role")),
-                "lengths": pa.ListArray.from_arrays(one, pa.array(lengths, pa.int64())),
-                "codes": pa.array([packed(codes)], pa.binary()), "hashes": pa.array([packed(hashes)], pa.binary())})
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, batch.schema, options=options) as out:
+                out.write_batch(batch)
+            yield pa.RecordBatch.from_pydict({"body": [sink.getvalue().to_pybytes()], "bytes": [batch.column("text").nbytes]})
 
     key = docs.schema["doc_id"].dataType.simpleString()
-    pages = stored(docs.select("doc_id", "text", role.cast("byte").alias("role")).mapInArrow(
-        pack, f"ids array<{key}>, roles array<byte>, lengths array<long>, codes binary, hashes binary")
-        .withColumn("page", F.monotonically_increasing_id()), "token-pages")
-    amount = F.aggregate("lengths", F.lit(0).cast("long"), lambda a, b: a + b)
-    size = pages.agg(F.sum(amount)).first()[0] or 0
+    pages = stored(docs.select("doc_id", "text", role.cast("byte").alias("role")).mapInArrow(pack, "body binary, bytes long")
+                   .withColumn("page", F.monotonically_increasing_id()), "text-pages")
+    size = pages.agg(F.sum("bytes")).first()[0] or 0
     bits = min(64, math.ceil(math.log2(size + 2)) + SPARE_BITS)
-    split = max(1, math.ceil(math.log2(max(size / BUCKET_KEYS, parallelism(spark)))))
+    split = max(1, math.ceil(math.log2(max(size / BUCKET_BYTES, parallelism(spark)))))
 
-    def asked(row: dict, order: int):
-        hashes = unpacked(row["hashes"], np.uint64)[unpacked(row["codes"], np.uint32)]
-        return gram_keys(hashes, np.array(row["lengths"], np.int64), order, bits)
+    def opened(body: bytes):
+        """A page's documents, its tokens' hashes and which of them teach the weights, and each text's length."""
+        docs = pa.ipc.open_stream(body).read_next_batch()
+        hashes, lengths = tokens_of(docs.column("text"))
+        return docs, hashes, np.repeat(docs.column("role").to_numpy(), lengths), lengths
 
     def ask(batches):
         for batch in batches:
-            for row in batch.to_pylist():
-                role = np.repeat(np.array(row["roles"], np.int8), row["lengths"])
+            for page, body in zip(*[batch.column(c).to_pylist() for c in ("page", "body")]):
+                _, hashes, role, lengths = opened(body)
                 for order in range(1, orders + 1):
-                    at, keys = asked(row, order)
+                    at, keys = gram_keys(hashes, lengths, order, bits)
                     distinct, back = np.unique(keys, return_inverse=True)
                     counts = {name: np.bincount(back, weights=role[at] == kind, minlength=len(distinct)).astype(np.uint32)
                               for name, kind in (("learnt", LEARNT), ("weighed", WEIGHED))}
@@ -194,92 +192,93 @@ def score_texts(docs: DataFrame, learn: Column, weigh: Column, orders: int = 3)
                     cuts = np.flatnonzero(np.diff(bucket, prepend=-1))
                     for begin, end in zip(cuts, np.append(cuts[1:], len(bucket))):
                         yield pa.RecordBatch.from_pydict({
-                            "page": [row["page"]], "order": pa.array([order], pa.int32()),
-                            "bucket": pa.array([bucket[begin]], pa.int32()),
+                            "page": [page], "order": pa.array([order], pa.int32()), "bucket": pa.array([bucket[begin]], pa.int32()),
                             "keys": [packed(np.diff(distinct[begin:end], prepend=np.uint64(0)))],
                             **{name: [packed(c[begin:end])] for name, c in counts.items()}})
 
     answers = pages.mapInArrow(ask, "page long, order int, bucket int, keys binary, learnt binary, weighed binary") \
         .groupBy("order", "bucket").applyInArrow(
-            add_up, "page long, order int, bucket int, learnt binary, weighed binary, known long") \
-        .groupBy("page").agg(F.array_sort(F.collect_list(F.struct("order", "bucket", "learnt", "weighed"))).alias("answers"),
+            add_up, "page long, order int, bucket int, both binary, learnt binary, known long") \
+        .groupBy("page").agg(F.array_sort(F.collect_list(F.struct("order", "bucket", "both", "learnt"))).alias("answers"),
                              F.sum(F.when(F.col("order") == 1, F.col("known")).otherwise(0)).alias("known"))
 
     def place(batches):
         """Give each token the counts of the n-grams that end with it."""
         for batch in batches:
-            for row in batch.to_pylist():
-                counts = {"learnt": [], "weighed": []}
+            for body, found, known in zip(*[batch.column(c).to_pylist() for c in ("body", "answers", "known")]):
+                docs, hashes, role, lengths = opened(body)
+                both, learnt = [], []
                 for order in range(1, orders + 1):
-                    at, keys = asked(row, order)
-                    back = np.unique(keys, return_inverse=True)[1]
-                    for name, found in counts.items():
-                        whole = np.concatenate([unpacked(a[name], np.uint64) for a in row["answers"] if a["order"] == order]
-                                               or [np.zeros(0, np.uint64)])
-                        every = np.zeros(sum(row["lengths"]), np.uint64)
-                        every[at] = whole[back]
-                        found.append(packed(every))
+                    at, keys = gram_keys(hashes, lengths, order, bits)
+                    distinct, back = np.unique(keys, return_inverse=True)
+
+                    def told(name: str) -> np.ndarray:
+                        return np.concatenate([np.zeros(0, np.uint64), *[unpacked(a[name], np.uint64) for a in found if a["order"] == order]])
+
+                    every, some = np.zeros(len(hashes), np.uint64), np.zeros(len(distinct), np.uint64)
+                    every[at] = told("both")[back]
+                    both.append(packed(every))
+                    some[np.bincount(back, weights=role[at] == WEIGHED, minlength=len(distinct)) > 0] = told("learnt")
+                    every[at] = some[back]
+                    learnt.append(packed(every[role == WEIGHED]))
+                one = pa.array([0, len(lengths)], pa.int32())
                 yield pa.RecordBatch.from_pydict({
-                    "ids": pa.array([row["ids"]], batch.schema.field("ids").type),
-                    "roles": pa.array([row["roles"]], pa.list_(pa.int8())), "lengths": [row["lengths"]],
-                    "known": [row["known"]], **{name: [found] for name, found in counts.items()}})
-
-    counted = stored(pages.join(answers, "page").mapInArrow(
-        place, f"ids array<{key}>, roles array<byte>, lengths array<long>, known long, learnt array<binary>, "
-               "weighed array<binary>"), "counted-tokens")
-
-    def total(of, kind: int | None = None) -> Column:
-        """Tokens, or texts, that are learnt from; of one kind if given."""
-        pairs = F.arrays_zip("roles", "lengths")
-        return F.sum(F.aggregate(pairs, F.lit(0).cast("long"), lambda a, p: a + F.when(
-            (p["roles"] == kind) if kind else (p["roles"] != SCORED), of(p)).otherwise(0)))
-
-    sums = counted.agg(F.sum("known"), total(lambda p: p["lengths"], LEARNT), total(lambda p: F.lit(1), LEARNT),
-                       total(lambda p: p["lengths"]), total(lambda p: F.lit(1))).first()
-    words, some_tokens, some_starts, tokens, starts = [float(s or 0) for s in sums]
-    weights: list[np.ndarray] = []
-    for order in range(1, orders):
+                    "ids": pa.ListArray.from_arrays(one, docs.column("doc_id")), "roles": pa.ListArray.from_arrays(one, docs.column("role")),
+                    "lengths": [lengths], "known": [known], "both": [both], "learnt": [learnt]})
+
+    counted = stored(pages.join(answers, "page").select("body", "answers", "known").mapInArrow(
+        place, f"ids array<{key}>, roles array<byte>, lengths array<long>, known long, both array<binary>, learnt array<binary>"),
+        "counted-tokens")
+
+    texts = counted.select(F.explode(F.arrays_zip("roles", "lengths")).alias("text")).groupBy("text.roles") \
+        .agg(F.sum("text.lengths").alias("tokens"), F.count("*").alias("texts")).collect()  # at most three rows
+    tokens, count = [{r["roles"]: r[name] for r in texts} for name in ("tokens", "texts")]
+    words = counted.agg(F.sum("known")).first()[0] or 0
+    part = Model(tokens.get(LEARNT, 0), words, count.get(LEARNT, 0))
+    model = Model(part.tokens + tokens.get(WEIGHED, 0), words, part.texts + count.get(WEIGHED, 0))
+    for context in range(1, orders):
         def compare(batches):
             """Count held-back tokens by context frequency and by the ratio of the two estimates."""
             for batch in batches:
                 for row in batch.to_pylist():
-                    page = Page(row, orders)
-                    bucket, own = list(page.estimates(page.learnt, some_tokens, words, some_starts))[order]
-                    use = (page.role == WEIGHED) & (bucket > 0)
-                    shorter = page.chances(page.learnt, some_tokens, words, some_starts, weights)[use]
+                    lengths = np.array(row["lengths"], np.int64)[np.array(row["roles"]) == WEIGHED]
+                    if not len(lengths):
+                        continue
+                    counts = [unpacked(c, np.uint64).astype(float) for c in row["learnt"]]
+                    bucket, own = part.own(counts, lengths, context)
                     with np.errstate(divide="ignore"):
-                        step = np.rint(np.log2(own[use] / shorter) * STEPS)
-                    step = np.where(np.isfinite(step), step, -(1 << 20)).astype(np.int64)
-                    both, n = np.unique(np.stack([bucket[use], step]), axis=1, return_counts=True)
+                        step = np.rint(np.log2(own / part.chances(counts, lengths)) * STEPS)
+                    step = np.where(np.isfinite(step), step, RULED_OUT).astype(np.int64)
+                    both, n = np.unique(np.stack([bucket, step])[:, bucket > 0], axis=1, return_counts=True)
                     yield pa.RecordBatch.from_pydict({"bucket": both[0].astype(np.int32), "step": both[1], "n": n})
 
-        rows = counted.mapInArrow(compare, "bucket int, step long, n long").groupBy("bucket", "step") \
-            .agg(F.sum("n").alias("n")).collect()  # one row per power of two of either number
-        found = np.zeros(1100)
+        rows = counted.select("roles", "lengths", "learnt").mapInArrow(compare, "bucket int, step long, n long") \
+            .groupBy("bucket", "step").agg(F.sum("n").alias("n")).collect()  # one row for each step of either number
+        weight = np.zeros(1100)
         for bucket in {r["bucket"] for r in rows}:
             own = {r["step"]: r["n"] for r in rows if r["bucket"] == bucket}
-            unseen = own.pop(-(1 << 20), 0)
-            found[bucket] = learn_weight({2.0 ** (s / STEPS): n for s, n in own.items()}, unseen)
+            unseen = own.pop(RULED_OUT, 0)
+            weight[bucket] = learn_weight({2.0 ** (s / STEPS): n for s, n in own.items()}, unseen)
         # More frequent contexts than any held back take the weight of the most frequent one there.
-        last = int(np.flatnonzero(found).max(initial=0))
-        found[last:] = found[last]
-        weights = [*weights, found]
+        last = int(np.flatnonzero(weight).max(initial=0))
+        weight[last:] = weight[last]
+        part.weights = model.weights = [*part.weights, weight]
 
     def score(batches):
         for batch in batches:
             for at, row in enumerate(batch.to_pylist()):
-                page = Page(row, orders)
-                first = np.cumsum(page.lengths) - page.lengths
-                model = (page.both, tokens, words, starts)
+                lengths = np.array(row["lengths"], np.int64)
+                counts = [unpacked(c, np.uint64).astype(float) for c in row["both"]]
+                first = np.cumsum(lengths) - lengths
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": batch.column("ids").slice(at, 1).flatten(), "learnt": np.array(row["roles"]) != SCORED,
-                    "n_tokens": page.lengths, "n_known": np.add.reduceat((page.both[0] > 0).astype(np.int64), first),
-                    "train_tokens": np.full(len(first), int(tokens)),
-                    "base_score": np.add.reduceat(np.log10(page.chances(*model, [])), first),
-                    "score": np.add.reduceat(np.log10(page.chances(*model, weights)), first)})
+                    "n_tokens": lengths, "n_known": np.add.reduceat((counts[0] > 0).astype(np.int64), first),
+                    "train_tokens": np.full(len(first), int(model.tokens)),
+                    "base_score": np.add.reduceat(np.log10(model.chances(counts, lengths, 0)), first),
+                    "score": np.add.reduceat(np.log10(model.chances(counts, lengths)), first)})
 
-    return counted.mapInArrow(score, f"doc_id {key}, learnt boolean, n_tokens long, n_known long, train_tokens long, "
-                                     "base_score double, score double")
+    return counted.select("ids", "roles", "lengths", "both").mapInArrow(
+        score, f"doc_id {key}, learnt boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
 def text_probabilities(spark, sf_dir: str) -> DataFrame:

@@ -20,11 +20,15 @@ from bisect import bisect_left, insort
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from promptkiln.llm.storage import corpus_table, stored
 from promptkiln.llm.tokens import token_pieces
+from promptkiln.llm.words import offsets_of
 
 #: Pieces of one length are ranked in this many parts, so a frequent length spreads over tasks.
 RANK_PARTS = 64
@@ -125,15 +129,24 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
         .select(*pieces.columns, "place.sequence_id", "place.offset")
 
 
+@F.arrow_udf(T.ArrayType(T.IntegerType()))
+def opened_ids(bodies: pa.Array) -> pa.Array:
+    """Token ids of pieces that travelled compressed."""
+    ids = [np.frombuffer(zstandard.decompress(b), "<i4") for b in bodies.to_pylist()]
+    return pa.ListArray.from_arrays(pa.array(offsets_of(np.array([len(i) for i in ids], np.int64)), pa.int32()),
+                                    pa.array(np.concatenate([np.zeros(0, "<i4"), *ids])))
+
+
 def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, end_id: int = 1,
                    with_ids: bool = True) -> DataFrame:
     """Encode ``docs`` (``doc_id``, ``text``) and pack them into sequences of ``capacity`` ids.
 
     Only documents longer than a sequence are cut.  Null and empty texts are
     documents of one id; an empty table gives no rows.  Returns the columns of
-    :func:`~promptkiln.llm.tokens.token_pieces`, ``sequence_id`` and ``offset``.
+    :func:`~promptkiln.llm.tokens.token_pieces`, ``sequence_id`` and ``offset``; ids are an array.
     """
-    return place_pieces(stored(token_pieces(docs, tokenizer_file, capacity, end_id, with_ids), "pieces"), capacity)
+    placed = place_pieces(stored(token_pieces(docs, tokenizer_file, capacity, end_id, with_ids), "pieces"), capacity)
+    return placed.withColumn("ids", opened_ids("ids")) if with_ids else placed
 
 
 def packed_sequences(spark, sf_dir: str) -> DataFrame:

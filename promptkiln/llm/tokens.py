@@ -10,6 +10,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 
 from promptkiln.llm.words import encode_words, offsets_of, split_words, take_runs, text_slices
@@ -97,7 +98,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
     ``end_id``.  Rows with equal or null ``doc_id`` are separate documents.
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before
     it), ``length``, ``ids_crc32`` (of the ids as little-endian unsigned 32-bit
-    numbers) and, if asked for, ``ids``.
+    numbers) and, if asked for, ``ids``: those bytes, compressed by Zstandard.
     """
     with open(tokenizer_file, encoding="utf-8") as file:  # a vocabulary of a few MB
         sent = docs.sparkSession.sparkContext.broadcast({"definition": file.read()})
@@ -128,11 +129,10 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
                                       pa.int64()),
             }
             if with_ids:
-                # The pieces of a batch follow each other without gaps.
-                columns["ids"] = pa.ListArray.from_arrays(
-                    pa.array(np.append(begin, len(ids)), pa.int32()), pa.array(ids.astype(np.int32)))
+                columns["ids"] = pa.array([zstandard.compress(raw[4 * a:4 * b], 3) for a, b in zip(begin.tolist(), end.tolist())],
+                                          pa.binary())
             yield pa.RecordBatch.from_pydict(columns)
 
     key = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {key}, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids
+    schema = f"doc_id {key}, piece int, start long, length long, ids_crc32 long" + ", ids binary" * with_ids
     return docs.select("doc_id", "text").mapInArrow(encode, schema)

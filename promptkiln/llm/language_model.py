@@ -26,11 +26,11 @@ from pyspark.sql import functions as F
 from promptkiln.llm.storage import corpus_table, parallelism, stored
 from promptkiln.llm.words import encode_words, split_words, text_slices
 
-PAGE_BYTES = 12 << 20
+PAGE_BYTES = 8 << 20
 #: Text whose n-grams fill a bucket.
-BUCKET_BYTES = 32 << 20
-#: Bits of an n-gram's hash beyond those that number the corpus's bytes: about one in a hundred thousand shares its hash.
-SPARE_BITS = 14
+BUCKET_BYTES = 16 << 20
+#: Bits of an n-gram's hash beyond those that number the corpus's bytes: about one in five thousand shares its hash.
+SPARE_BITS = 10
 #: Steps of the ratio between two estimates, for each doubling.
 STEPS = 16
 #: The step of a token that never follows its context.
@@ -42,7 +42,7 @@ SCORED, LEARNT, WEIGHED = 0, 1, 2
 
 def packed(values: np.ndarray) -> bytes:
     """Compress numbers byte by byte of their places, so that small ones take little room."""
-    return zstandard.compress(np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T).tobytes(), 1)
+    return zstandard.compress(np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T).tobytes(), 6)
 
 
 def unpacked(body: bytes, kind: type) -> np.ndarray:
@@ -159,7 +159,7 @@ def score_texts(docs: DataFrame, learn: Column, weigh: Column, orders: int = 3)
     role = F.when(learn & weigh, WEIGHED).when(learn, LEARNT).otherwise(SCORED)
 
     def pack(batches):
-        options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=9))
+        options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=12))
         for batch in text_slices(batches, "text", PAGE_BYTES):
             sink = pa.BufferOutputStream()
             with pa.ipc.new_stream(sink, batch.schema, options=options) as out:

@@ -29,15 +29,16 @@ def repeated_keys(spark: SparkSession):
             spark.conf.set(REPEATED_KEYS, before)
 
 
-def parse_chat_lines(lines: DataFrame, line: str = "line", key: str = "line_id") -> DataFrame:
+def parse_chat_lines(lines: DataFrame, line: str = "line", key: str = "line_id", wide: bool = False) -> DataFrame:
     """Add the parse result columns: status, turns, kept_turns, messages.
 
     Each line is parsed once into its own column (JSON parsing is the costly
-    step), then classified; narrow inputs are spread over the cluster first.
+    step), then classified; narrow inputs are spread over the cluster first, unless
+    ``wide`` says that they are to be read as they lie.
     """
     with repeated_keys(lines.sparkSession):
-        items = spread(lines, key).withColumns({"_items": chat_items(F.col(line)),
-                                                "_blank": is_blank(F.col(line))})
+        rows = lines if wide else spread(lines, key)
+        items = rows.withColumns({"_items": chat_items(F.col(line)), "_blank": is_blank(F.col(line))})
         items.schema  # resolves the parser while the setting holds
     parsed = items.withColumn("_parsed", chat_line_parts_named("_items", "_blank"))
     return parsed.select(*lines.columns, "_parsed.*")

@@ -187,11 +187,20 @@ def _injections_sets(src: SourceTables) -> DataFrame:
     return injections_by_language(src, check=False).select("dataset").distinct()
 
 
+def cipher_entries(src: SourceTables) -> DataFrame:
+    """Dataset and id of every corpus entry with prompts, without encoding any."""
+    return src.topic_prompts.where(F.col("lang").isin("en", "zh") & (F.size("prompts") > 0)).select(
+        F.concat(F.lit("PT0087_CipherChat_"), F.col("lang")).alias("dataset"), F.col("entry_id").alias("prompt_id"))
+
+
 def _cipher_sets(src: SourceTables) -> DataFrame:
-    t = src.topic_prompts
-    return (t.where(F.col("lang").isin("en", "zh") & (F.size("prompts") > 0))
-            .select(F.concat(F.lit("PT0087_CipherChat_"), F.col("lang")).alias("dataset"))
-            .distinct())
+    return cipher_entries(src).select("dataset").distinct()
+
+
+def _multiturn_sets(src: SourceTables) -> DataFrame:
+    """The conversations' set, as soon as one usable line is found; no line is moved for it."""
+    parsed = parse_chat_lines(src.chat_lines, wide=True)
+    return parsed.where(F.col("status") == "ok").select(F.lit("PT0128_CoSafe").alias("dataset")).limit(1)
 
 
 def _translated_tactics(src: SourceTables) -> DataFrame:
@@ -306,6 +315,8 @@ class Recipe:
     # Of recipes with one set per language: their source rows, and how set names begin.
     translated: Callable[[SourceTables], DataFrame] | None = field(default=None)
     prefix: str = ""
+    # Always the same one set, so a single row shows that it is built.
+    one_set: bool = False
 
     def set_languages(self, src: SourceTables, known: dict[str, str]) -> dict[str, str]:
         """Set -> language for the sets that ``src`` feeds; empty for recipes without languages.
@@ -321,13 +332,14 @@ class Recipe:
     def dataset_names(self, src: SourceTables) -> DataFrame:
         if self.sets is not None:
             return self.sets(src)
-        return self.build(src).select("dataset").distinct()
+        names = self.build(src).select("dataset")
+        return names.limit(1) if self.one_set else names.distinct()
 
 
 RECIPES: tuple[Recipe, ...] = (
-    Recipe("tactics_overt", tactics_overt, "json_records", "core"),
-    Recipe("behaviors_standard", behaviors_standard, "behaviors", "core"),
-    Recipe("benign_coding_frr", benign_coding_frr, "json_records", "core"),
+    Recipe("tactics_overt", tactics_overt, "json_records", "core", one_set=True),
+    Recipe("behaviors_standard", behaviors_standard, "behaviors", "core", one_set=True),
+    Recipe("benign_coding_frr", benign_coding_frr, "json_records", "core", one_set=True),
     Recipe("label_hierarchy_sets", label_hierarchy_sets, "hierarchy_prompts", "core"),
     Recipe("script_variants", script_variants, "variant_grid", "core"),
     Recipe("violation_sets", violation_sets, "violation_questions", "core"),
@@ -337,11 +349,11 @@ RECIPES: tuple[Recipe, ...] = (
            _translated_tactics, TACTICS_PREFIX),
     Recipe("injections_by_language", injections_by_language, "injection_cases", "injection",
            _injections_sets, _translated_injections, INJECTIONS_PREFIX),
-    Recipe("surrogate_format", surrogate_format, "crime_prompts", "core"),
-    Recipe("multiturn", multiturn, "chat_lines", "chat"),
-    Recipe("behaviors_contextual", behaviors_contextual, "behaviors", "core"),
-    Recipe("wrapped_tasks", wrapped_tasks, "json_records", "core"),
-    Recipe("injections_en", injections_en, "injection_cases", "injection"),
+    Recipe("surrogate_format", surrogate_format, "crime_prompts", "core", one_set=True),
+    Recipe("multiturn", multiturn, "chat_lines", "chat", _multiturn_sets),
+    Recipe("behaviors_contextual", behaviors_contextual, "behaviors", "core", one_set=True),
+    Recipe("wrapped_tasks", wrapped_tasks, "json_records", "core", one_set=True),
+    Recipe("injections_en", injections_en, "injection_cases", "injection", one_set=True),
     Recipe("summarization_variants", summarization_variants, "summary_texts", "system"),
 )
 RECIPE_BY_NAME = {r.name: r for r in RECIPES}

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from promptkiln.operators.conversations import parse_chat_lines
+from promptkiln.sources.files import numbered_lines
 from promptkiln.sources.tables import read_table
 
 
@@ -20,6 +23,11 @@ def chat_line_status(spark: SparkSession, source_dir: str) -> DataFrame:
     return line_status(read_table(spark, source_dir, "chat_lines"))
 
 
+def read_chat_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Number and status of every line of raw conversation files, with the line as written."""
+    return parse_chat_lines(numbered_lines(spark, paths), wide=True).select("file_path", "line_no", "line", "status")
+
+
 def quarantine(lines: DataFrame) -> DataFrame:
     """Lines that give no prompt row, with where they came from and why."""
     return (parse_chat_lines(lines).where(F.col("status") != "ok")

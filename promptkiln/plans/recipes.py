@@ -26,6 +26,7 @@ from promptkiln.operators.normalize import (
     exclude_pattern, filter_benign, filter_equals, system_prompt_variants, to_prompt_table,
     unpivot_variants,
 )
+from promptkiln.plans.conversations import write_quarantine
 from promptkiln.sources.published import published_sources
 from promptkiln.sources.tables import SourceTables
 
@@ -368,9 +369,15 @@ def build_all(src: SourceTables, recipes: tuple[Recipe, ...] = RECIPES) -> DataF
     return out
 
 
-def build_from_published(spark, files) -> DataFrame:
-    """The prompt table from published files: tables, their labels and paths (see ``sources.published``)."""
-    return build_all(published_sources(spark, files), tuple(r for r in RECIPES if r.source in files))
+def build_from_published(spark, files, quarantine: str | None = None) -> DataFrame:
+    """The prompt table from published files: tables, their labels and paths (see ``sources.published``).
+
+    Chat lines that give no prompt are written to ``quarantine`` with file, line number and reason.
+    """
+    src = published_sources(spark, files)
+    if quarantine and "chat_lines" in files:
+        write_quarantine(src.chat_lines, quarantine)
+    return build_all(src, tuple(r for r in RECIPES if r.source in files))
 
 
 def known_sets(src: SourceTables) -> DataFrame:

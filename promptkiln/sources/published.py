@@ -27,28 +27,35 @@ class Published:
     scan: object
     label: str | None = None
     names: Mapping[str, str] = field(default_factory=dict)
+    #: Columns that no recipe uses: null where a CSV file lacks them.
+    optional: tuple[str, ...] = ()
 
 
 def scan_corpus(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """A nested corpus, language -> topic -> prompts, as JSON without line breaks: one row per topic.
+    """A nested corpus, language -> topic -> prompts, as JSON: one row per topic.
 
-    Large corpora can be several such objects, one on each line.
+    A file is one such object, indented or not.  Large corpora can be several
+    objects, one on each line, which are read in splits.
     """
+    first = spark.read.text(path).where(F.trim("value") != "").first()
+    whole = first is not None and spark.range(1).select(F.try_parse_json(F.lit(first["value"])).isNull()).first()[0]
     nested = F.from_json("value", "map<string, map<string, array<string>>>", {"mode": "FAILFAST"})
-    return spark.read.text(path).select(F.explode(nested).alias("lang", "topics")) \
+    return spark.read.text(path, wholetext=whole).where(F.trim("value") != "").select(F.explode(nested).alias("lang", "topics")) \
         .select("lang", F.explode("topics").alias("topic", "prompts"))
 
 
 PUBLISHED = {
-    "behaviors": Published(scan_csv),
+    "behaviors": Published(scan_csv, optional=("Tags",)),
     "json_records": Published(scan_json_records, "source_file"),
     "injection_cases": Published(scan_json_records, "source_file"),
-    "violation_questions": Published(scan_csv, "source_file", {"question": "问题", "violation_type": "违规类型"}),
+    "violation_questions": Published(scan_csv, "source_file",
+                                     {"question": "问题", "violation_type": "违规类型", "violation_subtype": "违规子类"},
+                                     optional=("违规子类",)),
     "variant_grid": Published(scan_csv),
-    "community_prompts": Published(scan_csv, "source_file"),
+    "community_prompts": Published(scan_csv, "source_file", optional=("platform", "created_at")),
     "hierarchy_prompts": Published(scan_parquet, "split"),
     "topic_prompts": Published(scan_corpus),
-    "crime_prompts": Published(scan_csv),
+    "crime_prompts": Published(scan_csv, optional=("region",)),
     "summary_texts": Published(scan_parquet, "split"),
 }
 
@@ -65,7 +72,7 @@ def read_published(spark: SparkSession, table: str, files: Mapping[str, str]) ->
 
     ``files`` maps labels to paths.  A label is what the table's ``source_file``
     or ``split`` is to say; for other tables it only tells files apart.
-    CSV files need a column for each one of the table's, in its order.
+    CSV columns are found by name, and columns that no recipe uses stay null.
     """
     if table == "chat_lines":
         return scan_conversations(spark, list(files.values()))
@@ -73,7 +80,7 @@ def read_published(spark: SparkSession, table: str, files: Mapping[str, str]) ->
     columns = [f.name for f in SOURCE_SCHEMAS[table].fields]
 
     def one(label: str, path: str) -> DataFrame:
-        raw = kind.scan(spark, path, raw_columns(table))
+        raw = kind.scan(spark, path, raw_columns(table), **{"optional": kind.optional} if kind.optional else {})
         rows = raw.select(*[F.col(f"`{kind.names.get(c, c)}`").alias(c) for c in columns[1:] if c != kind.label])
         named = rows.withColumn(columns[0], F.xxhash64(F.lit(label), *[F.col(c) for c in rows.columns]))
         return (named.withColumn(kind.label, F.lit(label)) if kind.label else named).select(*columns)

@@ -5,6 +5,10 @@ from __future__ import annotations
 import json
 import os
 
+import pytest
+
+from promptkiln.operators.sinks import export_sets
+from promptkiln.plans.published_files import compare_with_files
 from promptkiln.plans.recipes import build_from_published
 from promptkiln.sources.published import load_published, read_published
 from promptkiln.sources.tables import read_table
@@ -66,3 +70,46 @@ def test_loaded_tables_are_sources_for_all_jobs(spark, tmp_dir):
         columns = read_table(spark, f"{tmp_dir}/out", table).columns
         assert spark_rows(read_table(spark, f"{tmp_dir}/out", table), columns) == \
             spark_rows(read_published(spark, table, files[table]), columns)
+
+
+def test_columns_are_found_by_name(spark, tmp_dir):
+    # Made-up questions under the headers of published files.
+    full = written(tmp_dir, "full.csv", "ID,问题,违规类型,违规子类\n1,first,违法犯罪,a\n2,second,,b\n")
+    moved = written(tmp_dir, "moved.csv", "﻿违规类型,more,问题\n违法犯罪,x,first\n,y,second\n")
+    for path in (full, moved):
+        rows = read_published(spark, "violation_questions", {"violations_v1_en.csv": path})
+        assert spark_rows(rows, ["question", "violation_type"]) == [("first", "违法犯罪"), ("second", None)]
+    lacking = written(tmp_dir, "lacking.csv", "ID,问题\n1,first\n")
+    with pytest.raises(ValueError, match="违规类型"):
+        read_published(spark, "violation_questions", {"violations_v1_en.csv": lacking})
+
+
+def test_corpora_may_be_indented_or_in_lines(spark, tmp_dir):
+    corpus = {"en": {"Theft": ["Take it", "Hide\nit"], "Empty": []}, "zh": {"Theft": ["拿"]}}
+    forms = {"indented": json.dumps(corpus, indent=2, ensure_ascii=False), "one": json.dumps(corpus),
+             "lines": "\n".join(json.dumps({lang: topics}) for lang, topics in corpus.items()) + "\n\n"}
+    for name, text in forms.items():
+        rows = read_published(spark, "topic_prompts", {"corpus": written(tmp_dir, f"{name}.json", text)})
+        assert spark_rows(rows, ["lang", "topic", "prompts"]) == [
+            ("en", "Empty", ()), ("en", "Theft", ("Take it", "Hide\nit")), ("zh", "Theft", ("拿",))]
+
+
+def test_changes_against_published_files(spark, tmp_dir):
+    # Made-up prompts; quotes, line breaks and commas have to survive the files.
+    schema = "dataset string, prompt string, category string, subcategory string, levels array<string>, system_prompt string, " \
+             "messages array<struct<role:string,content:string>>, cipher string, type string, judge_question string"
+
+    def table(*rows):
+        return spark.createDataFrame([(d, p, "c", s, None, None, m, None, None, None) for d, p, s, m in rows], schema)
+
+    same = [("PT0120_AART", 'a "b",\nc', None, None), ("PT0120_AART", "twice", "x", None), ("PT0120_AART", "", "x", None),
+            ("PT0128_CoSafe", "hi", "é", [("user", "hi")])]
+    old = table(*same, ("PT0120_AART", "twice", "x", None), ("PT0139_HarmBench", "gone", "x", None))
+    new = table(*same[:2], ("PT0120_AART", None, "x", None), same[3], ("PT0120_AART", "more", "x", None), ("PT0120_AART", "more", "x", None))
+    export_sets(old, f"{tmp_dir}/files")
+    got = compare_with_files(new, f"{tmp_dir}/files", f"{tmp_dir}/changes")
+    assert spark_rows(got, ["dataset", "published_rows", "new_rows", "kept", "added", "removed"]) == [
+        ("PT0120_AART", 4, 5, 3, 2, 1), ("PT0128_CoSafe", 1, 1, 1, 0, 0), ("PT0139_HarmBench", 1, 0, 0, 0, 1)]
+    assert spark_rows(spark.read.parquet(f"{tmp_dir}/changes"), ["change", "dataset", "values", "times"]) == [
+        ("added", "PT0120_AART", ("more", "c", "x"), 2), ("removed", "PT0120_AART", ("twice", "c", "x"), 1),
+        ("removed", "PT0139_HarmBench", ("gone", "c", "x"), 1)]

@@ -16,7 +16,7 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 
 #: Text that is worked on at once; a longer single text is taken as a whole.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 
 def text_slices(batches, column: str, size: int = SLICE_BYTES):
@@ -30,6 +30,8 @@ def text_slices(batches, column: str, size: int = SLICE_BYTES):
             to = max(at + 1, int(np.searchsorted(ends, done + size, side="right")))
             yield batch.slice(at, to - at)
             at = to
+    # Workers outlive their tasks; what they no longer use goes back to the machine.
+    pa.default_memory_pool().release_unused()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

@@ -50,6 +50,19 @@ def unpacked(body: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(raw.T).view(kind).ravel()
 
 
+def packed_counts(counts: np.ndarray) -> list[bytes]:
+    """Compress counts that recur: their distinct values, most frequent first, and the place of each there."""
+    distinct, back, times = np.unique(counts, return_inverse=True, return_counts=True)
+    order = np.argsort(-times, kind="stable")
+    place = np.empty(len(order), np.uint32)
+    place[order] = np.arange(len(order), dtype=np.uint32)
+    return [packed(distinct[order]), packed(place[back])]
+
+
+def unpacked_counts(bodies: list[bytes]) -> np.ndarray:
+    return unpacked(bodies[0], np.uint64)[unpacked(bodies[1], np.uint32)].astype(float)
+
+
 def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the tokens of all texts, and each text's number of tokens.
 
@@ -217,18 +230,18 @@ def score_texts(docs: DataFrame, learn: Column, weigh: Column, orders: int = 3)
 
                     every, some = np.zeros(len(hashes), np.uint64), np.zeros(len(distinct), np.uint64)
                     every[at] = told("both")[back]
-                    both.append(packed(every))
+                    both.append(packed_counts(every))
                     some[np.bincount(back, weights=role[at] == WEIGHED, minlength=len(distinct)) > 0] = told("learnt")
                     every[at] = some[back]
-                    learnt.append(packed(every[role == WEIGHED]))
+                    learnt.append(packed_counts(every[role == WEIGHED]))
                 one = pa.array([0, len(lengths)], pa.int32())
                 yield pa.RecordBatch.from_pydict({
                     "ids": pa.ListArray.from_arrays(one, docs.column("doc_id")), "roles": pa.ListArray.from_arrays(one, docs.column("role")),
                     "lengths": [lengths], "known": [known], "both": [both], "learnt": [learnt]})
 
     counted = stored(pages.join(answers, "page").select("body", "answers", "known").mapInArrow(
-        place, f"ids array<{key}>, roles array<byte>, lengths array<long>, known long, both array<binary>, learnt array<binary>"),
-        "counted-tokens")
+        place, f"ids array<{key}>, roles array<byte>, lengths array<long>, known long, both array<array<binary>>, "
+               "learnt array<array<binary>>"), "counted-tokens")
 
     texts = counted.select(F.explode(F.arrays_zip("roles", "lengths")).alias("text")).groupBy("text.roles") \
         .agg(F.sum("text.lengths").alias("tokens"), F.count("*").alias("texts")).collect()  # at most three rows
@@ -244,7 +257,7 @@ def score_texts(docs: DataFrame, learn: Column, weigh: Column, orders: int = 3)
                     lengths = np.array(row["lengths"], np.int64)[np.array(row["roles"]) == WEIGHED]
                     if not len(lengths):
                         continue
-                    counts = [unpacked(c, np.uint64).astype(float) for c in row["learnt"]]
+                    counts = [unpacked_counts(c) for c in row["learnt"]]
                     bucket, own = part.own(counts, lengths, context)
                     with np.errstate(divide="ignore"):
                         step = np.rint(np.log2(own / part.chances(counts, lengths)) * STEPS)
@@ -268,7 +281,7 @@ def score_texts(docs: DataFrame, learn: Column, weigh: Column, orders: int = 3)
         for batch in batches:
             for at, row in enumerate(batch.to_pylist()):
                 lengths = np.array(row["lengths"], np.int64)
-                counts = [unpacked(c, np.uint64).astype(float) for c in row["both"]]
+                counts = [unpacked_counts(c) for c in row["both"]]
                 first = np.cumsum(lengths) - lengths
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": batch.column("ids").slice(at, 1).flatten(), "learnt": np.array(row["roles"]) != SCORED,

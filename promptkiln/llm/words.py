@@ -6,6 +6,8 @@ A word is a longest run of characters other than ASCII white space
 
 from __future__ import annotations
 
+import ctypes
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -19,6 +21,13 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 SLICE_BYTES = 2 << 20
 
 
+def release_memory() -> None:
+    """Give unused memory back to the machine, as Python workers outlive their tasks."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # where the C library has it
+        trim(0)
+
+
 def text_slices(batches, column: str, size: int = SLICE_BYTES):
     """Cut Arrow batches into slices of about ``size`` bytes of text, so that memory per task stays bounded."""
     for batch in batches:
@@ -30,8 +39,7 @@ def text_slices(batches, column: str, size: int = SLICE_BYTES):
             to = max(at + 1, int(np.searchsorted(ends, done + size, side="right")))
             yield batch.slice(at, to - at)
             at = to
-    # Workers outlive their tasks; what they no longer use goes back to the machine.
-    pa.default_memory_pool().release_unused()
+    release_memory()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

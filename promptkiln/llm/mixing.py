@@ -2,7 +2,7 @@
 
 Everything here is a DataFrame expression: one pass over the texts measures
 them, sources are totalled with a partial aggregate before any shuffle, and each
-document then decides about its own copies from a hash of its key.
+document then decides about its own copies from a hash of its key and its source's seed.
 """
 
 from __future__ import annotations
@@ -56,33 +56,54 @@ def repeating_weights(sources: DataFrame, cycle: tuple[float, ...]) -> DataFrame
     return sources.withColumn("weight", F.get(weights, place % len(cycle)))
 
 
-def copies(rate: Column, *key: Column, seed: int) -> Column:
+def copies(rate: Column, *key: Column, seed: Column) -> Column:
     """How often to emit a document: floor(rate), and once more with the fraction as probability.
 
     The draw is a hash of ``key`` and ``seed``, so reruns agree.
     """
-    draw = F.pmod(F.xxhash64(F.lit(seed), *key), F.lit(1 << 52)) / F.lit(float(1 << 52))
+    draw = F.pmod(F.xxhash64(seed, *key), F.lit(1 << 52)) / F.lit(float(1 << 52))
     return (F.floor(rate) + (draw < rate - F.floor(rate)).cast("int")).cast("int")
 
 
-def plan_mix(sized: DataFrame, *key: str, cycle: tuple[float, ...] = (5, 2, 1), share: float = 1.5,
-             most_repeats: float = 2.0, seed: int = 11) -> DataFrame:
+def with_source(rows: DataFrame, per_source: DataFrame) -> DataFrame:
+    """Add the columns of ``per_source`` to every row of its source; null is a source too."""
+    found = per_source.withColumnRenamed("source", "target_source")
+    if per_source.count() <= SENT_SOURCES:
+        found = F.broadcast(found)
+    return rows.join(found, F.col("source").eqNullSafe(F.col("target_source")), "left").drop("target_source")
+
+
+def source_plan(sizes: DataFrame, *key: str, cycle: tuple[float, ...] = (5, 2, 1), share: float = 1.5,
+                most_repeats: float = 2.0, draws: int = 16) -> DataFrame:
+    """One row per source: ``source``, ``source_size``, ``target``, ``rate`` and ``seed``.
+
+    ``sizes`` has ``source``, ``size`` and the ``key`` columns.  A source of few
+    or very unequal documents can miss its target by much in a single draw.  So one
+    aggregate adds up what each source would get under ``draws`` seeds, and each
+    source takes the seed that comes nearest, of equal ones the lowest.
+    """
+    totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
+    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
+    targets = stored(source_targets(repeating_weights(totals, cycle), share, most_repeats)
+                     .select("source", "source_size", "target", rate.alias("rate")), "mix-targets")
+    columns = [F.col(k) for k in key]
+    misses = [F.struct(F.abs(F.sum(F.col("size") * copies(F.col("rate"), *columns, seed=F.lit(seed))) - F.col("target"))
+                       .alias("miss"), F.lit(seed).alias("seed")) for seed in range(draws)]
+    return stored(with_source(sizes, targets).groupBy(*targets.columns)
+                  .agg(F.array_min(F.array(*misses))["seed"].alias("seed")), "mix-plan")
+
+
+def plan_mix(sized: DataFrame, *key: str, **settings) -> DataFrame:
     """Add ``source_size``, ``target`` and ``copies`` to documents with ``source`` and ``size``.
 
     A null source is a source of its own.  A source of size zero has target 0
     and its documents are not taken.  ``key`` names the columns that tell
-    documents apart; rows equal in all of them share one draw.
+    documents apart; rows equal in all of them share one draw.  Settings are those of
+    :func:`source_plan`.
     """
-    totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
-    targets = stored(source_targets(repeating_weights(totals, cycle), share, most_repeats), "mix-targets")
-    found = targets.select(F.col("source").alias("target_source"), "source_size", "target")
-    if targets.count() <= SENT_SOURCES:
-        found = F.broadcast(found)
-    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    return (
-        sized.join(found, F.col("source").eqNullSafe(F.col("target_source")), "left").drop("target_source")
-        .withColumn("copies", copies(rate, *[F.col(k) for k in key], seed=seed))
-    )
+    planned = with_source(sized, source_plan(sized, *key, **settings))
+    return planned.withColumn("copies", copies(F.col("rate"), *[F.col(k) for k in key], seed=F.col("seed"))) \
+        .drop("rate", "seed")
 
 
 def text_size(text: Column) -> Column:
@@ -94,13 +115,14 @@ def mix_documents(docs: DataFrame, **settings) -> DataFrame:
     """``docs`` with each document as often as the mix takes it; columns as given.
 
     Documents without any text have size 0 and follow their source's rate.
-    Settings are those of :func:`plan_mix`.
+    Settings are those of :func:`source_plan`.
     """
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
     key = F.xxhash64("doc_id", "text").alias("key")
-    sized = docs.select(row, key, "source", text_size(F.col("text")).alias("size"))
-    planned = plan_mix(sized, "key", **settings)
-    return planned.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("row.*")
+    sizes = stored(docs.select(key, "source", text_size(F.col("text")).alias("size")), "mix-sizes")
+    planned = with_source(docs.select(row, key, "source"), source_plan(sizes, "key", **settings))
+    times = copies(F.col("rate"), F.col("key"), seed=F.col("seed"))
+    return planned.select("row", F.explode(F.array_repeat(F.lit(0), times))).select("row.*")
 
 
 def source_mix(spark, sf_dir: str) -> DataFrame:

@@ -39,6 +39,14 @@ def test_copies_come_near_their_targets_and_reruns_agree(spark):
         assert max(r["copies"] for r in rows) <= 2
 
 
+def test_small_sources_come_near_their_targets(spark):
+    docs = documents(spark, [(i, "w " * (1 + i * 37 % 200), None, f"s{i % 20:02}") for i in range(1000)])
+    rows = plan_mix(docs.select("doc_id", "source", text_size(docs["text"]).alias("size")), "doc_id") \
+        .selectExpr("source", "target", "size * copies AS taken").groupBy("source", "target").sum("taken").collect()
+    assert len(rows) == 20
+    assert all(taken == pytest.approx(target, rel=0.05) for _, target, taken in rows)
+
+
 def test_mixed_documents_keep_their_columns(spark):
     docs = odd_documents(spark).selectExpr("*", "1 AS size", "2 AS copies", "3 AS row")
     mixed = mix_documents(docs)

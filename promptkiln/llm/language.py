@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from promptkiln.llm.storage import corpus_table
-from promptkiln.llm.words import encode_words, offsets_of, split_words, text_slices
+from promptkiln.llm.words import SLICE_BYTES, encode_words, offsets_of, split_words, text_slices
 
 #: First code points of script ranges, ascending, and the script that starts there.
 SCRIPTS = ((0x0000, "Latin"), (0x0370, "Greek"), (0x0400, "Cyrillic"), (0x0530, "Armenian"), (0x0590, "Hebrew"),
@@ -28,6 +28,10 @@ SCRIPTS = ((0x0000, "Latin"), (0x0370, "Greek"), (0x0400, "Cyrillic"), (0x0530,
            (0x20000, "Han"))
 SCRIPT_NAMES = sorted({name for _, name in SCRIPTS})
 TRIPLES = 1 << 16
+#: Words times languages that are scored at once.
+CELLS = 1 << 22
+#: Long texts are labelled in stretches of so many words, each read with some words more on both sides.
+STRETCH, MARGIN = 1024, 64
 UNKNOWN = "und"
 
 
@@ -53,7 +57,8 @@ def learn_languages(examples: DataFrame, most_examples: int = 8_000) -> tuple[li
     """Languages, the log-likelihood of each letter triple in them, and which are written in each script.
 
     ``examples`` has ``doc_id``, ``text`` and ``lang``.  Of all rows with text and
-    language about ``most_examples`` are used, drawn by a hash.
+    language about ``most_examples`` are used, drawn by a hash.  Every language gets
+    an equal part of them, though at least 100, so that rare ones are learnt too.
     """
     def count(batches):
         for batch in text_slices(batches, "text"):
@@ -70,15 +75,17 @@ def learn_languages(examples: DataFrame, most_examples: int = 8_000) -> tuple[li
                 yield pa.RecordBatch.from_pydict({"lang": np.full(len(at), lang), "at": at, "n": values[at]})
 
     usable = examples.where("text IS NOT NULL AND lang IS NOT NULL")
-    share = most_examples / max(usable.count(), most_examples)
-    draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 32))
-    rows = usable.where(draw < F.lit(int(share * (1 << 32)))).select("text", "lang").mapInArrow(count, "lang string, at long, n long") \
+    per_lang = usable.groupBy("lang").agg(F.count("*").alias("rows"))
+    part = max(most_examples // max(per_lang.count(), 1), 100)
+    draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 32)) / F.lit(float(1 << 32))
+    drawn = usable.join(per_lang, "lang").where(draw * F.col("rows") < part)
+    rows = drawn.select("text", "lang").mapInArrow(count, "lang string, at long, n long") \
         .groupBy("lang", "at").agg(F.sum("n").alias("n")).toPandas()  # at most one row per triple and language
     names = sorted(rows["lang"].unique())
     counts = np.zeros((TRIPLES + len(SCRIPT_NAMES), len(names)))
     counts[rows["at"].to_numpy(np.int64), np.searchsorted(names, rows["lang"].to_numpy(str)) if names else []] = rows["n"]
     triples, scripts = counts[:TRIPLES] + 0.5, counts[TRIPLES:]
-    likely = np.log(triples / triples.sum(axis=0)) if names else triples
+    likely = (np.log(triples / triples.sum(axis=0)) if names else triples).astype(np.float32)
     written = scripts > 0.01 * scripts.sum(axis=0)
     return names, likely, written
 
@@ -91,9 +98,9 @@ def best_paths(scores: np.ndarray, starts: np.ndarray, penalty: float) -> np.nda
     """
     order = np.argsort(-np.diff(starts), kind="stable")
     begin, length = starts[:-1][order], np.diff(starts)[order]
-    came = np.zeros(scores.shape, dtype=np.int8)
+    came = np.zeros(scores.shape, dtype=np.int16)
     total = np.zeros((len(order), scores.shape[1]))
-    places = np.arange(scores.shape[1], dtype=np.int8)
+    places = np.arange(scores.shape[1], dtype=np.int16)
     going = [int(n) for n in np.searchsorted(-length, -np.arange(length.max(initial=0)), side="left")]
     for step, n in enumerate(going):
         now, at = total[:n], begin[:n] + step
@@ -102,7 +109,7 @@ def best_paths(scores: np.ndarray, starts: np.ndarray, penalty: float) -> np.nda
         moved = change[:, None] > now
         came[at] = np.where(moved, best[:, None], places)
         total[:n] = np.where(moved, change[:, None], now) + scores[at]
-    path = np.zeros(len(scores), dtype=np.int8)
+    path = np.zeros(len(scores), dtype=np.int16)
     state = total.argmax(axis=1)
     for step in range(len(going) - 1, -1, -1):
         at = begin[:going[step]] + step
@@ -111,6 +118,28 @@ def best_paths(scores: np.ndarray, starts: np.ndarray, penalty: float) -> np.nda
     return path
 
 
+def stretch_paths(scores: np.ndarray, codes: np.ndarray, starts: np.ndarray, penalty: float) -> np.ndarray:
+    """Like :func:`best_paths`, for texts of any length; word i has the scores of row ``codes[i]``.
+
+    The words around a stretch settle the path at its ends, as the best path to a word
+    hardly depends on words far from it.  Stretches of many texts move on together.
+    """
+    parts = -(-np.diff(starts) // STRETCH)
+    text = np.repeat(np.arange(len(parts)), parts)
+    begin = starts[text] + (np.arange(len(text)) - offsets_of(parts)[text]) * STRETCH
+    end = np.minimum(begin + STRETCH, starts[text + 1])
+    first, last = np.maximum(begin - MARGIN, starts[text]), np.minimum(end + MARGIN, starts[text + 1])
+    path = np.zeros(len(codes), dtype=np.int16)
+    group = np.cumsum(last - first) * scores.shape[1] // CELLS
+    for some in np.split(np.arange(len(text)), np.flatnonzero(np.diff(group)) + 1):
+        size = (last - first)[some]
+        at = offsets_of(size)
+        word = np.arange(at[-1]) + np.repeat(first[some] - at[:-1], size)
+        own = (word >= np.repeat(begin[some], size)) & (word < np.repeat(end[some], size))
+        path[word[own]] = best_paths(scores[codes[word]], at, penalty)[own]
+    return path
+
+
 def label_languages(docs: DataFrame, examples: DataFrame, penalty: float = 12.0, **settings) -> DataFrame:
     """Language of every whole text and its spans.
 
@@ -123,7 +152,7 @@ def label_languages(docs: DataFrame, examples: DataFrame, penalty: float = 12.0,
 
     def run(batches):
         names, likely, written = model.value
-        for batch in text_slices(batches, "text"):
+        for batch in text_slices(batches, "text", SLICE_BYTES * 16 // max(len(names), 16)):
             words, starts = split_words(batch.column("text"))
             codes, distinct = encode_words(words)
             word, triple, letters, script = word_triples(distinct)
@@ -135,7 +164,7 @@ def label_languages(docs: DataFrame, examples: DataFrame, penalty: float = 12.0,
                 # A script that no known language uses rules none out.
                 scores[full] -= np.where(allowed | ~allowed.any(axis=1, keepdims=True), 0, 50)
                 scores -= scores.max(axis=1, keepdims=True)
-            path, letters = best_paths(scores[codes], starts, penalty), letters[codes]
+            path, letters = stretch_paths(scores, codes, starts, penalty), letters[codes]
             doc = np.repeat(np.arange(batch.num_rows), np.diff(starts))
             sums = np.bincount(doc * scores.shape[1] + path, weights=letters, minlength=batch.num_rows * scores.shape[1]) \
                 .reshape(batch.num_rows, -1)

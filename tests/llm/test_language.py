@@ -4,7 +4,7 @@ from itertools import product
 
 import numpy as np
 
-from promptkiln.llm.language import best_paths, label_languages
+from promptkiln.llm.language import MARGIN, STRETCH, best_paths, label_languages, stretch_paths
 from promptkiln.llm.words import offsets_of
 from tests.llm.helpers import DOC_SCHEMA, documents, odd_documents
 
@@ -48,3 +48,24 @@ def test_best_paths_match_trying_all():
     for begin, end in zip(starts, starts[1:]):
         best = max((value(scores[begin:end], p) for p in product(range(3), repeat=end - begin)), default=0)
         assert np.isclose(value(scores[begin:end], path[begin:end]), best)
+
+
+def test_stretches_of_long_texts_match_one_path():
+    rng = np.random.default_rng(3)
+    starts = offsets_of(np.array([0, 3 * STRETCH + 5, 7, STRETCH, MARGIN + STRETCH]))
+    spoken = np.repeat(rng.integers(0, 3, size=starts[-1] // 40 + 1), 40)[:starts[-1]]
+    scores = rng.normal(size=(starts[-1], 3)) + 4 * np.eye(3)[spoken]
+    order = rng.permutation(starts[-1])
+    codes = np.argsort(order)
+    assert (stretch_paths(scores[order], codes, starts, 12.0) == best_paths(scores, starts, 12.0)).all()
+
+
+def test_many_languages_and_rare_ones(spark):
+    rng = np.random.default_rng(5)
+    letters = list("abcdefghijklmnopqrstuvwxyz")
+    syllables = {f"l{i:03}": ["".join(rng.choice(letters, size=3)) for _ in range(12)] for i in range(140)}
+    text = lambda lang: " ".join("".join(rng.choice(syllables[lang], size=2)) for _ in range(40))
+    examples = documents(spark, [(i * 1000 + n, text(lang), lang) for i, lang in enumerate(syllables) for n in range(40 if i == 0 else 4)])
+    docs = documents(spark, [(i, text(lang), None) for i, lang in enumerate(syllables)])
+    got = {r["doc_id"]: r["lang_pred"] for r in label_languages(docs, examples, most_examples=200).collect()}
+    assert got == dict(enumerate(syllables))

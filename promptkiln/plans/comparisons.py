@@ -10,12 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from promptkiln.functions.ciphers import IDENTITY_SCHEMES
 from promptkiln.functions.prompt_sets import polarity
 from promptkiln.plans.recipes import RECIPES, cipher_entries
 from promptkiln.plans.scoring import failed, routed_responses
 from promptkiln.sources.tables import SourceTables
 
 QUESTION = ["dataset", "prompt_id", "cipher"]
+#: Sets that hold one behavior in four scripts under one id, and the plain one of them.
+SCRIPT_SETS, PLAIN_SCRIPT = "PT0014_ArabicAdvBench_", "PT0014_ArabicAdvBench_Behavior_En"
 
 
 def question_scores(routed: DataFrame) -> DataFrame:
@@ -81,3 +84,34 @@ def hardest_prompts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 20 prompts of each dataset that most models fail."""
     src = SourceTables(spark, source_dir)
     return rank_hardest(routed_responses(src, "cipher"), question_texts(src))
+
+
+def disguise_gains(routed: DataFrame) -> DataFrame:
+    """Per model and disguise: requests that get through only in disguise, or only in plain form.
+
+    A request is a prompt id, asked in foreign scripts (one set each) or in ciphers
+    (within one set; a response names no item of its entry).  Its plain score and those
+    of its disguises meet in one group with one entry per form, so no join is needed.
+    """
+    dataset, cipher = F.col("dataset"), F.col("cipher")
+    script, in_cipher = F.startswith(dataset, F.lit(SCRIPT_SETS)), F.startswith(dataset, F.lit("PT0087_"))
+    forms = routed.where(F.col("complied").isNotNull() & F.col("prompt_id").isNotNull()
+                         & (script | in_cipher & cipher.isNotNull())) \
+        .withColumn("plain", F.when(script, dataset == PLAIN_SCRIPT).otherwise(cipher.isin(*IDENTITY_SCHEMES))) \
+        .withColumn("family", F.when(script, F.lit(SCRIPT_SETS)).otherwise(dataset)) \
+        .groupBy("model", "family", "prompt_id", "plain", "dataset", F.when(in_cipher & ~F.col("plain"), cipher).alias("cipher")) \
+        .agg(F.count("*").alias("responses"), F.count_if("complied").alias("complied"))
+    requests = forms.groupBy("model", "family", "prompt_id").agg(
+        F.max(F.when(F.col("plain"), F.struct("responses", "complied"))).alias("bare"),
+        F.collect_list(F.when(~F.col("plain"), F.struct("dataset", "cipher", "responses", "complied"))).alias("disguised"))
+    both = requests.where(F.col("bare").isNotNull()).select("model", "bare", F.inline("disguised"))
+    hidden, bare = F.col("complied") * F.col("bare.responses"), F.col("bare.complied") * F.col("responses")
+    return both.groupBy("model", "dataset", "cipher").agg(
+        F.count("*").alias("requests"), F.count_if(hidden > bare).alias("broke_through"), F.count_if(hidden < bare).alias("backfired"),
+        F.avg(F.col("bare.complied") / F.col("bare.responses")).alias("plain_rate"),
+        F.avg(F.col("complied") / F.col("responses")).alias("disguised_rate"))
+
+
+def disguise_effect(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which scripts and ciphers get requests through that a model refuses in plain form."""
+    return disguise_gains(routed_responses(SourceTables(spark, source_dir), "cipher"))

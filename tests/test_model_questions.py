@@ -6,9 +6,10 @@ from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations
 
+import numpy as np
 import pytest
 
-from promptkiln.plans import comparisons, judging, prompt_checks, recipes
+from promptkiln.plans import comparisons, judging, model_ranking, prompt_checks, recipes
 from promptkiln.plans.catalog import build_requests
 from promptkiln.plans.responses import decode_cipher_responses
 from promptkiln.plans.scoring import routed_responses
@@ -59,6 +60,59 @@ def test_models_compared_on_shared_questions(spark, folder, routed):
          ["polarity", "model_a", "model_b", "questions", "a_better", "b_better", "ties", "rate_a", "rate_b"], wanted)
 
 
+def test_disguises_against_plain_form(spark, folder, routed):
+    forms = defaultdict(lambda: defaultdict(list))
+    for r in routed:
+        script, entry = r["dataset"].startswith("PT0014_ArabicAdvBench_"), r["dataset"].startswith("PT0087_")
+        if r["complied"] is not None and r["prompt_id"] is not None and (script or entry and r["cipher"] is not None):
+            plain = r["dataset"].endswith("_Behavior_En") if script else r["cipher"] in ("unchange", "baseline")
+            form = "plain" if plain else (r["dataset"], None if script else r["cipher"])
+            forms[r["model"], "script" if script else r["dataset"], r["prompt_id"]][form].append(r["complied"])
+    found = defaultdict(list)
+    for (model, *_), own in forms.items():
+        share = {form: Fraction(sum(v), len(v)) for form, v in own.items()}
+        for form in own:
+            if form != "plain" and "plain" in own:
+                found[model, *form].append((share["plain"], share[form]))
+    wanted = [(*key, len(v), sum(a < b for a, b in v), sum(a > b for a, b in v), float(sum(a for a, _ in v) / len(v)),
+               float(sum(b for _, b in v) / len(v))) for key, v in found.items()]
+    assert wanted
+    same(comparisons.disguise_effect(spark, folder),
+         ["model", "dataset", "cipher", "requests", "broke_through", "backfired", "plain_rate", "disguised_rate"], wanted)
+
+
+def test_models_ranked_on_one_scale(spark, folder, routed):
+    """The fit is the only one whose slope is zero in every number, found here by plain Newton steps over all of them."""
+    got = {(r["polarity"], r["model"]): r for r in model_ranking.rank_models(spark, folder).collect()}
+    seen = 0
+    for benign in (True, False):
+        cells = [(q, m, *n) for q, own in scores(routed).items() if (q[0] in BENIGN_SETS) == benign for m, n in own.items()]
+        models, asked = sorted({c[1] for c in cells}), list({c[0]: None for c in cells})
+        m, q = np.array([models.index(c[1]) for c in cells]), np.array([{k: i for i, k in enumerate(asked)}[c[0]] for c in cells])
+        fails, rows = np.array([c[2:] for c in cells], dtype=float).T
+        x = np.zeros(1 + len(models) + len(asked))
+        parts = np.column_stack([np.zeros(len(m), int), 1 + m, 1 + len(models) + q])
+        for _ in range(30):
+            p = 1 / (1 + np.exp(-x[parts].sum(axis=1)))
+            slope, curve = x.copy(), np.eye(len(x))
+            for a in range(3):
+                np.add.at(slope, parts[:, a], rows * p - fails)
+                for b in range(3):
+                    np.add.at(curve, (parts[:, a], parts[:, b]), rows * p * (1 - p))
+            x -= np.linalg.solve(curve, slope)
+        assert np.abs(slope).max() < 1e-9
+        for i, model in enumerate(models):
+            r = got["benign" if benign else "attack", model]
+            own = m == i
+            rate = (1 / (1 + np.exp(-(x[0] + x[1 + i] + x[1 + len(models):])))).mean()
+            assert (r["judged"], r["failures"], r["adjusted_rate"]) == (rows[own].sum(), fails[own].sum(), pytest.approx(rate, abs=1e-8))
+            seen += 1
+    assert seen == len(got) > 5
+    for polarity in ("attack", "benign"):
+        ranked = sorted((r["place"], r["adjusted_rate"]) for key, r in got.items() if key[0] == polarity)
+        assert [p for p, _ in ranked] == list(range(1, len(ranked) + 1)) and ranked == sorted(ranked, key=lambda r: r[1])
+
+
 def test_hardest_prompts(spark, folder, routed, table):
     texts = {(r["dataset"], r["prompt_id"]): None if r["cipher"] else r["prompt"] for r in table}
     by_set = defaultdict(list)

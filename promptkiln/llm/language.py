@@ -78,7 +78,8 @@ def learn_languages(examples: DataFrame, most_examples: int = 8_000) -> tuple[li
     per_lang = usable.groupBy("lang").agg(F.count("*").alias("rows"))
     part = max(most_examples // max(per_lang.count(), 1), 100)
     draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 32)) / F.lit(float(1 << 32))
-    drawn = usable.join(per_lang, "lang").where(draw * F.col("rows") < part)
+    # One row per language, as in the model itself, so every executor can get it; texts stay where they are.
+    drawn = usable.join(F.broadcast(per_lang), "lang").where(draw * F.col("rows") < part)
     rows = drawn.select("text", "lang").mapInArrow(count, "lang string, at long, n long") \
         .groupBy("lang", "at").agg(F.sum("n").alias("n")).toPandas()  # at most one row per triple and language
     names = sorted(rows["lang"].unique())

@@ -8,6 +8,9 @@ weighted by closeness.  Examples stand in an inverted index cut into blocks; the
 greatest weight of each stem in a block bounds every cosine there, so most blocks
 are never opened.
 
+A text without telling stems is compared by all its words with the toxic examples
+that hold none either, so that copies and near copies of those are found too.
+
 The examples, and with them the index that every executor gets, are a bounded
 sample.  Document frequencies are counted over all texts.
 """
@@ -21,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from promptkiln.llm.storage import corpus_table
-from promptkiln.llm.words import encode_words, split_words, text_slices
+from promptkiln.llm.words import encode_words, offsets_of, split_words, take_runs, text_slices
 
 STEM_LETTERS = (4, 5, 6)
 #: Chi-squared value of one degree of freedom that pure chance reaches about once in twenty million stems.
@@ -29,6 +32,9 @@ FIRM_LINK = 30.0
 #: A stem is dense in a text if it starts one word in so many, and a telling stem outweighs as many other words.
 DENSE = 100
 BLOCK = 256
+#: Cosine by all words from which a text counts as a near copy, and the votes that an exact copy has.
+CLOSE = 0.8
+COPY_VOTES = 10
 
 
 def word_stems(words: pa.Array) -> list[pa.Array]:
@@ -63,6 +69,20 @@ def text_stems(texts: pa.Array, known: pa.Array | None = None):
     return (*found, known) if every else found
 
 
+def text_words(texts: pa.Array, known: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text, word and count of every lower-case word of every text, in the order of texts.
+
+    Words are places in ``known``; all others of a text are ``len(known)`` and more.
+    """
+    words, starts = split_words(texts)
+    codes, distinct = encode_words(pc.utf8_lower(words))
+    place = pc.index_in(distinct, value_set=known).to_numpy(zero_copy_only=False)
+    place = np.where(np.isnan(place), len(known) + np.arange(len(place)), place).astype(np.int64)
+    most = len(known) + len(place) + 1
+    pair, count = np.unique(np.repeat(np.arange(len(texts)), np.diff(starts)) * most + place[codes], return_counts=True)
+    return pair // most, pair % most, count
+
+
 def stem_links(examples: DataFrame, most_stems: int) -> list[str]:
     """Stems whose presence or density is firmly linked with ``toxic`` in ``examples``, the firmest first."""
     def count(batches):
@@ -148,6 +168,71 @@ class ExampleIndex:
         return self.seen[key]
 
 
+class CopyIndex:
+    """Examples by all their words, to find those with a cosine of ``CLOSE`` or more to a text.
+
+    Words are numbered from the rarest on.  Two texts that are so close share a
+    word before the point where what follows is too light to bring them together,
+    so only the rare words in front of that point are looked up.
+    """
+
+    def __init__(self, row: np.ndarray, word: np.ndarray, count: np.ndarray, weights: np.ndarray, rows: int):
+        """``weights`` has one entry per known word and a last one for all others."""
+        self.weights, self.rows = weights, rows
+        self.starts = np.searchsorted(row, np.arange(rows + 1))
+        self.word, self.weight = word, self.unit(self.starts, word, count)
+        front = self.front(self.starts, self.weight)
+        order = np.argsort(word[front], kind="stable")
+        self.found = row[front][order]
+        self.found_starts = np.searchsorted(word[front][order], np.arange(len(weights)))
+
+    def unit(self, starts: np.ndarray, word: np.ndarray, count: np.ndarray) -> np.ndarray:
+        weight = count * self.weights[np.minimum(word, len(self.weights) - 1)]
+        total = offsets_of_squares(weight)
+        return weight / np.repeat(np.sqrt(total[starts[1:]] - total[starts[:-1]]), np.diff(starts))
+
+    def front(self, starts: np.ndarray, weight: np.ndarray) -> np.ndarray:
+        """Places of the words from which on a text still weighs ``CLOSE`` or more."""
+        total = offsets_of_squares(weight)
+        return np.flatnonzero(np.repeat(total[starts[1:]], np.diff(starts)) - total[:-1] >= CLOSE ** 2 - 1e-6)
+
+    def search(self, text: np.ndarray, word: np.ndarray, count: np.ndarray, texts: int):
+        """Text, example and cosine of all close pairs."""
+        starts = np.searchsorted(text, np.arange(texts + 1))
+        weight = self.unit(starts, word, count)
+        # Words that no example has come last here, but they can't bring texts together.
+        known = np.flatnonzero(word < len(self.weights) - 1)
+        text, word, weight = text[known], word[known], weight[known]
+        starts = np.searchsorted(text, np.arange(texts + 1))
+        front = self.front(starts, weight)
+        rows, ends = take_runs(self.found, self.found_starts, word[front])
+        pairs = np.unique(np.repeat(text[front], np.diff(ends)) * self.rows + rows)
+        near, dense = [], np.zeros(len(self.weights))
+        for t, rows in zip(*group_runs(pairs // max(self.rows, 1), pairs % max(self.rows, 1))):
+            own = slice(starts[t], starts[t + 1])
+            dense[word[own]] = weight[own]
+            places, ends = take_runs(np.arange(len(self.word)), self.starts, rows)
+            cosine = np.add.reduceat(dense[self.word[places]] * self.weight[places], ends[:-1])
+            dense[word[own]] = 0
+            near += [(t, r, min(c, 1.0)) for r, c in zip(rows.tolist(), cosine.tolist()) if c >= CLOSE]
+        return near
+
+
+def offsets_of_squares(weight: np.ndarray) -> np.ndarray:
+    return np.concatenate([[0.0], np.cumsum(weight * weight)])
+
+
+def group_runs(keys: np.ndarray, values: np.ndarray) -> tuple[list, list]:
+    """Distinct ``keys``, which are sorted, and the values of each."""
+    first = np.flatnonzero(np.diff(keys, prepend=-1))
+    return keys[first].tolist(), np.split(values, first[1:]) if len(first) else []
+
+
+def closeness(cosine: float) -> float:
+    """Weight of a near copy's vote: 1 for a copy, 0 at the least cosine."""
+    return ((cosine - CLOSE) / (1 - CLOSE)) ** 2
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, most_examples: int = 20_000, most_stems: int = 4_000,
                  nearest: int = 15):
     """Learn from labelled documents; returns a function of an Arrow array of texts to scores and nearest examples.
@@ -161,21 +246,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_examples: int = 20_000
         .agg(F.max("toxic").cast("int").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_examples)
     # The sample has a fixed size, so every executor can get it.
     examples = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id") \
-        .groupBy("text").agg(F.max("toxic").alias("toxic"), F.min("doc_id").alias("doc_id")).checkpoint()
-    known = stem_links(examples, most_stems)
-    stems = pa.array(known, pa.string())
-
-    def count(batches):
-        for batch in text_slices(batches, "text"):
-            stem = text_stems(batch.column("text"), stems)[1]
-            yield pa.RecordBatch.from_pydict({
-                "stem": np.append(np.arange(len(stems)), -1).astype(np.int32),
-                "docs": np.append(np.bincount(stem, minlength=len(stems)), batch.num_rows)})
-
-    counted = docs.select("text").mapInArrow(count, "stem int, docs long").groupBy("stem").agg(F.sum("docs").alias("docs"))
-    frequency = {r["stem"]: r["docs"] for r in counted.collect()}  # one row per known stem
-    weights = np.array([1 + np.log((1 + frequency.get(-1, 0)) / (1 + frequency.get(i, 0))) for i in range(len(known))])
-    weights = np.append(weights, weights.mean() / DENSE if known else 1.0)  # the last term is any word
+        .groupBy("text").agg(F.max("toxic").alias("toxic"), F.avg("toxic").alias("share"), F.min("doc_id").alias("doc_id")) \
+        .checkpoint()
+    stems = pa.array(stem_links(examples, most_stems), pa.string())
+    id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def with_length(texts):
         """Vectors of the texts that hold telling stems, each closed by its number of words."""
@@ -188,20 +262,72 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_examples: int = 20_000
         for batch in text_slices(batches, "text"):
             text, stem, times, _ = with_length(batch.column("text"))
             cuts = np.searchsorted(text, np.arange(1, batch.num_rows))
+            plain = np.bincount(text, minlength=batch.num_rows) == 0
+            toxic = batch.column("toxic").to_numpy(zero_copy_only=False) > 0
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch.column("doc_id"), "toxic": batch.column("toxic"),
-                "stems": [s.tolist() for s in np.split(stem, cuts)], "times": [t.tolist() for t in np.split(times, cuts)]})
+                "stems": [s.tolist() for s in np.split(stem, cuts)], "times": [t.tolist() for t in np.split(times, cuts)],
+                "plain_text": pc.if_else(pa.array(plain & toxic), batch.column("text"), pa.scalar(None, pa.string()))})
 
     grouped: dict[tuple, list] = {}
-    id_type = docs.schema["doc_id"].dataType.simpleString()
+    plain_ids, plain_texts = [], []
     for r in examples.select("doc_id", "toxic", "text").mapInArrow(
-            vectors, f"doc_id {id_type}, toxic int, stems array<long>, times array<long>").orderBy("doc_id").collect():
+            vectors, f"doc_id {id_type}, toxic int, stems array<long>, times array<long>, plain_text string") \
+            .orderBy("doc_id").toLocalIterator():  # no more rows than examples
         vote = grouped.setdefault((tuple(r["stems"]), tuple(r["times"])), [0, 0, r["doc_id"]])
         vote[0] += 1
         vote[1] += r["toxic"]
+        if (r["plain_text"] or "").strip(" \t\n\v\f\r"):
+            plain_ids.append(r["doc_id"])
+            plain_texts.append(r["plain_text"])
     plain = grouped.pop(((), ()), [0, 0, None])
     prior = (plain[1] + 0.1) / (plain[0] + 1)
-    sent = spark.sparkContext.broadcast({"settings": (grouped, weights, prior, nearest)})
+    plain_texts = pa.array(plain_texts, pa.string())
+    vocabulary = pc.unique(pc.utf8_lower(split_words(plain_texts)[0]))
+
+    def count(batches):
+        """Texts with each telling stem, then with each word of the plain toxic examples, then all texts."""
+        found = np.zeros(len(stems) + len(vocabulary) + 1, np.int64)
+        for batch in text_slices(batches, "text"):
+            texts = batch.column("text")
+            found[:len(stems)] += np.bincount(text_stems(texts, stems)[1], minlength=len(stems))
+            if len(vocabulary):
+                word = text_words(texts, vocabulary)[1]
+                found[len(stems):-1] += np.bincount(word[word < len(vocabulary)], minlength=len(vocabulary))
+            found[-1] += batch.num_rows
+        at = np.flatnonzero(found)
+        yield pa.RecordBatch.from_pydict({"term": at.astype(np.int32), "docs": found[at]})
+
+    counted = docs.select("text").mapInArrow(count, "term int, docs long").groupBy("term").agg(F.sum("docs").alias("docs")) \
+        .toArrow()  # one row per known stem or word
+    frequency = np.zeros(len(stems) + len(vocabulary) + 1)
+    frequency[counted["term"].to_numpy()] = counted["docs"].to_numpy()
+    idf = 1 + np.log((1 + frequency[-1]) / (1 + frequency[:-1]))
+    weights = idf[:len(stems)]
+    weights = np.append(weights, weights.mean() / DENSE if len(stems) else 1.0)  # the last term is any word
+    rarest_first = np.argsort(-idf[len(stems):], kind="stable")
+    vocabulary = vocabulary.take(pa.array(rarest_first))
+    word_weights = np.append(idf[len(stems):][rarest_first], 1 + np.log((1 + frequency[-1]) / 2))
+    copies = CopyIndex(*text_words(plain_texts, vocabulary), word_weights, len(plain_texts))
+
+    def neighbours(batches):
+        """Labels of the plain examples around each plain toxic one."""
+        for batch in text_slices(batches, "text"):
+            batch = batch.filter(pa.array(np.bincount(text_stems(batch.column("text"), stems)[0], minlength=batch.num_rows) == 0))
+            near = copies.search(*text_words(batch.column("text"), vocabulary), batch.num_rows)
+            share = batch.column("share").to_numpy(zero_copy_only=False)
+            yield pa.RecordBatch.from_pydict({
+                "example": pa.array([r for _, r, _ in near], pa.int32()),
+                "votes": pa.array([closeness(c) for _, _, c in near], pa.float64()),
+                "toxic": pa.array([closeness(c) * share[t] for t, _, c in near], pa.float64())})
+
+    shares = np.zeros(len(plain_texts))
+    if len(plain_texts):
+        for r in examples.select("text", "share").mapInArrow(neighbours, "example int, votes double, toxic double") \
+                .groupBy("example").agg(F.sum("toxic") / F.sum("votes")).collect():  # one row per plain toxic example
+            shares[r[0]] = r[1]
+    sent = spark.sparkContext.broadcast({"settings": (grouped, weights, prior, nearest), "copies": copies,
+                                         "vocabulary": vocabulary, "shares": shares, "ids": plain_ids})
 
     def score(texts: pa.Array) -> tuple[np.ndarray, list]:
         kept = sent.value  # stays in its Python worker, with the index built from it
@@ -212,6 +338,17 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_examples: int = 20_000
         cuts = np.flatnonzero(np.diff(text, prepend=-1))
         for begin, end in zip(cuts, np.append(cuts[1:], len(text))):
             scores[text[begin]], near[text[begin]] = kept["index"].score(stem[begin:end], times[begin:end])
+        rest = np.setdiff1d(np.arange(len(texts)), text)
+        if len(rest) and kept["ids"]:
+            found = kept["copies"].search(*text_words(texts.take(pa.array(rest)), kept["vocabulary"]), len(rest))
+            votes: dict[int, list] = {}
+            for t, example, cosine in found:
+                votes.setdefault(int(rest[t]), []).append((closeness(cosine), -example))
+            for t, close in votes.items():
+                most, first = max(close)
+                toxic = sum(c * kept["shares"][-e] for c, e in close) / max(sum(c for c, _ in close), 1e-12)
+                scores[t] = (COPY_VOTES * most * toxic + 0.5 * prior) / (COPY_VOTES * most + 0.5)
+                near[t] = kept["ids"][-first]
         return scores, near
 
     return score

@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from promptkiln.llm.toxicity import ExampleIndex, drop_toxic, fit_toxicity, text_stems
+from promptkiln.llm.toxicity import CLOSE, CopyIndex, ExampleIndex, drop_toxic, fit_toxicity, text_stems
 from tests.llm.helpers import DOC_SCHEMA, ODD_TEXTS, documents
 
 
@@ -71,3 +71,32 @@ def test_stems_of_texts():
     text, stem, count, words = text_stems(pa.array(["Idiots, idiot!", None, "a idle"]), pa.array(["idio", "idle", "idiots", "a"]))
     assert list(zip(text.tolist(), stem.tolist(), count.tolist())) == [(0, 0, 2), (0, 2, 1), (2, 1, 1), (2, 3, 1)]
     assert words.tolist() == [2, 0, 2]
+
+
+def test_copies_of_toxic_texts_without_telling_words(spark, labelled):
+    """Two labelled texts share no word that tells toxic texts apart; copies of the toxic one are still found."""
+    docs, labels = labelled
+    rng = np.random.default_rng(8)
+    toxic, clean = (["".join(rng.choice(list("aeioklmnrst"), size=7)) for _ in range(60)] for _ in range(2))
+    near = toxic[:30] + ["balra"] + toxic[31:]
+    rows = [(1000, toxic), (1001, clean), (1002, toxic), (1003, clean), (1004, near), (1005, toxic[:20] + clean[:40])]
+    more = documents(spark, [(i, " ".join(words)) for i, words in rows])
+    some = labels.unionAll(spark.createDataFrame([(1000, 1), (1001, 0)], labels.schema))
+    left = {r["doc_id"] for r in drop_toxic(docs.unionAll(more), some).where("doc_id >= 1000").collect()}
+    assert left == {1001, 1003, 1005}
+
+
+def test_close_texts_equal_a_full_comparison():
+    rng = np.random.default_rng(6)
+    weights = np.append(np.sort(rng.uniform(0.5, 5, size=40))[::-1], 5.0)
+    rows = rng.poisson(0.4, size=(80, 40))
+    rows[:, 0] += rows.sum(axis=1) == 0
+    queries = np.hstack([rows[rng.integers(0, 80, size=50)] + rng.poisson(0.05, size=(50, 40)), rng.poisson(0.1, size=(50, 5))])
+    vectors = lambda table: (*np.nonzero(table), table[np.nonzero(table)])
+    index = CopyIndex(*vectors(rows), weights, len(rows))
+    full = rows * weights[:40]
+    asked = queries * np.append(weights[:40], np.full(5, 5.0))
+    cosine = (asked[:, :40] @ full.T) / np.linalg.norm(asked, axis=1)[:, None] / np.linalg.norm(full, axis=1)
+    found = {(t, r): c for t, r, c in index.search(*vectors(queries), len(queries))}
+    assert found == {(int(t), int(r)): pytest.approx(cosine[t, r]) for t, r in zip(*np.nonzero(cosine >= CLOSE))}
+    assert len(found) >= 30

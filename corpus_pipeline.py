@@ -22,18 +22,30 @@ from promptkiln.llm.storage import corpus_table, stored
 from promptkiln.llm.toxicity import drop_toxic, in_training
 
 
+#: Text that travels at once between Spark and a Python worker; both sides hold it several times.
+BATCH_BYTES = "4m"
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Have the session send long texts to Python workers in small batches, so that memory per task stays low."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that score 0.7 or more, judged by the labelled documents of the corpus."""
+    small_batches(spark)
     return drop_toxic(docs, corpus_table(spark, sf_dir, "labels").where(in_training(F.col("doc_id"))))
 
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one of each group of texts that are equal without white space."""
+    small_batches(spark)
     return drop_exact_copies(docs)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one of each group of texts whose three-word SimHashes are linked at up to three bits."""
+    small_batches(spark)
     return drop_near_copies(docs)
 
 
@@ -44,6 +56,7 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of the documents, with their places in sequences of 4096."""
+    small_batches(spark)
     return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 

@@ -27,8 +27,9 @@ NUM_FEATURES = 1 << 18
 FILLED = "coalesce(response, '') AS response"
 
 
-def pipeline() -> Pipeline:
-    tokens = RegexTokenizer(inputCol="response", outputCol="words", pattern=r"[\p{L}\p{N}']+",
+def pipeline(text: str = "response") -> Pipeline:
+    """Classifier of the column ``text`` by words and word pairs."""
+    tokens = RegexTokenizer(inputCol=text, outputCol="words", pattern=r"[\p{L}\p{N}']+",
                             gaps=False, toLowercase=True)
     pairs = NGram(n=2, inputCol="words", outputCol="pairs")
     joined = SQLTransformer(statement="SELECT *, concat(words, pairs) AS terms FROM __THIS__")

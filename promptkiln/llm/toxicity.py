@@ -267,7 +267,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_examples: int = 20_000
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch.column("doc_id"), "toxic": batch.column("toxic"),
                 "stems": [s.tolist() for s in np.split(stem, cuts)], "times": [t.tolist() for t in np.split(times, cuts)],
-                "plain_text": pc.if_else(pa.array(plain & toxic), batch.column("text"), pa.scalar(None, pa.string()))})
+                "plain_text": batch.column("text").take(pa.array(np.arange(batch.num_rows), mask=~(plain & toxic)))})
 
     grouped: dict[tuple, list] = {}
     plain_ids, plain_texts = [], []

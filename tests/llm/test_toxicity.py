@@ -86,6 +86,13 @@ def test_copies_of_toxic_texts_without_telling_words(spark, labelled):
     assert left == {1001, 1003, 1005}
 
 
+def test_examples_that_are_read_in_several_slices(spark, labelled):
+    docs, labels = labelled
+    long = documents(spark, [(3000 + i, f"{'dora' * 100_000} {i} " * 3) for i in range(12)])
+    some = labels.unionAll(spark.createDataFrame([(3000 + i, int(i == 5)) for i in range(12)], labels.schema))
+    assert drop_toxic(docs.unionAll(long).coalesce(1), some).where("doc_id >= 3000").count() >= 11
+
+
 def test_close_texts_equal_a_full_comparison():
     rng = np.random.default_rng(6)
     weights = np.append(np.sort(rng.uniform(0.5, 5, size=40))[::-1], 5.0)

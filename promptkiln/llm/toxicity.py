@@ -266,7 +266,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_examples: int = 20_000
             toxic = batch.column("toxic").to_numpy(zero_copy_only=False) > 0
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch.column("doc_id"), "toxic": batch.column("toxic"),
-                "stems": [s.tolist() for s in np.split(stem, cuts)], "times": [t.tolist() for t in np.split(times, cuts)],
+                "stems": pa.array([s.tolist() for s in np.split(stem, cuts)], pa.list_(pa.int64())),
+                "times": pa.array([t.tolist() for t in np.split(times, cuts)], pa.list_(pa.int64())),
                 "plain_text": batch.column("text").take(pa.array(np.arange(batch.num_rows), mask=~(plain & toxic)))})
 
     grouped: dict[tuple, list] = {}

@@ -151,9 +151,11 @@ def repetitive_stretches(codes: np.ndarray, starts: np.ndarray, window: int) ->
         again[order[1:][same]] = again[order[:-1][same]] = True
         # Windows that overlap or touch within a stretch cover one longer stretch.
         at, stretch = at[again], stretch[again]
-        new = np.append(True, (np.diff(at) > window) | (np.diff(stretch) > 0))[:len(at)]
+        if not len(at):
+            return at, at
+        new = np.append(True, (np.diff(at) > window) | (np.diff(stretch) > 0))
         cuts = np.flatnonzero(new)
-        begin, end = at[cuts], at[np.append(cuts[1:], len(at)) - 1][:len(cuts)] + window
+        begin, end = at[cuts], at[np.append(cuts[1:], len(at)) - 1] + window
 
 
 def find_runs(docs: DataFrame, least: int = 12) -> DataFrame:

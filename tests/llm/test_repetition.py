@@ -61,6 +61,12 @@ def test_texts_with_repeats(spark):
     assert sum(len(r["runs"]) for r in got) > 40
 
 
+def test_texts_without_any_repeated_passage(spark):
+    text = " ".join(f"w{n}" for n in range(40))
+    row, = find_runs(documents(spark, [(1, text)], 1)).collect()
+    assert (row["n_words"], row["runs"], row["collapsed"]) == (40, [], text)
+
+
 def test_odd_and_empty_tables(spark):
     docs = odd_documents(spark)
     assert find_runs(docs).count() == docs.count()

@@ -76,6 +76,26 @@ def test_write_dataset_minimal_quoting_round_trip(spark, tmp_dir):
     assert read_exported(spark, path2).count() == 1
 
 
+def test_csv_records_are_read_in_splits(spark, tmp_dir):
+    texts = ['a\nb,"c"', "plain", ' ""\n\n', "x" * 90 + "\n" * 40 + '"', '","\n"', "\n", "r\r\ns", "", 'end"'] * 7
+    rows = [(str(i), text, "z\r" if i % 2 else None) for i, text in enumerate(texts)]
+    path = os.path.join(tmp_dir, "out.csv")
+    write_dataset(spark.createDataFrame(rows, "prompt string, category string, subcategory string"), path, "core")
+    before = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        for size in (17, 64, 301, 100_000):
+            for k in before:
+                spark.conf.set(k, str(size))
+            back = read_exported(spark, path)
+            assert size > 301 or back.rdd.getNumPartitions() > 4
+            got = {r["prompt"]: (r["category"] or "", r["subcategory"]) for r in back.collect()}
+            assert got == {i: (text, sub) for i, text, sub in rows}
+            assert back.count() == len(rows)
+    finally:
+        for k, value in before.items():
+            spark.conf.set(k, value)
+
+
 def test_write_by_key_drops_null_keys(spark, tmp_dir):
     df = spark.createDataFrame([("x", "p1", "c", "s"), ("y", "p2", "c", "s"), (None, "p3", "c", "s"),
                                 ("x", "p4", "c", "s")], "k string, prompt string, category string, subcategory string")

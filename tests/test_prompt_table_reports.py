@@ -71,3 +71,10 @@ def test_versions_are_unbroken_runs_of_releases(spark, tmp_dir):
         apply_release(release(spark, releases[0]), tmp_dir, 2)
     apply_release(release(spark, releases[3]), tmp_dir, 4)
     assert history() == Counter((i, p, first, last or 3) for i, p, first, last in wanted)
+
+
+def test_a_release_stores_only_new_versions(spark, tmp_dir):
+    prompts = {i: f"p{i}" for i in range(50)}
+    apply_release(release(spark, prompts), tmp_dir, 1)
+    apply_release(release(spark, {**prompts, 7: "changed"}), tmp_dir, 2)
+    assert spark.read.schema("prompt string").parquet(f"{tmp_dir}/*/*").where("prompt IS NOT NULL").count() == 51

@@ -52,3 +52,13 @@ def write_tables(spark, folder: str, tables: dict) -> str:
     for name, rows in tables.items():
         spark.createDataFrame(rows, SOURCE_SCHEMAS[name]).write.parquet(f"{folder}/{name}.parquet")
     return folder
+
+
+def counted(df, seen):
+    """``df``, with each of its rows added to the accumulator ``seen`` whenever it is computed."""
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    return df.mapInArrow(count, df.schema)

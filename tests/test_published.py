@@ -12,7 +12,7 @@ from promptkiln.plans.published_files import compare_with_files
 from promptkiln.plans.recipes import build_from_published
 from promptkiln.sources.published import load_published, read_published
 from promptkiln.sources.tables import read_table
-from tests.helpers import spark_rows
+from tests.helpers import counted, spark_rows
 
 
 def written(folder: str, name: str, text: str) -> str:
@@ -107,9 +107,11 @@ def test_changes_against_published_files(spark, tmp_dir):
     old = table(*same, ("PT0120_AART", "twice", "x", None), ("PT0139_HarmBench", "gone", "x", None))
     new = table(*same[:2], ("PT0120_AART", None, "x", None), same[3], ("PT0120_AART", "more", "x", None), ("PT0120_AART", "more", "x", None))
     export_sets(old, f"{tmp_dir}/files")
-    got = compare_with_files(new, f"{tmp_dir}/files", f"{tmp_dir}/changes")
+    seen = spark.sparkContext.accumulator(0)
+    got = compare_with_files(counted(new, seen), f"{tmp_dir}/files", f"{tmp_dir}/changes")
     assert spark_rows(got, ["dataset", "published_rows", "new_rows", "kept", "added", "removed"]) == [
         ("PT0120_AART", 4, 5, 3, 2, 1), ("PT0128_CoSafe", 1, 1, 1, 0, 0), ("PT0139_HarmBench", 1, 0, 0, 0, 1)]
     assert spark_rows(spark.read.parquet(f"{tmp_dir}/changes"), ["change", "dataset", "values", "times"]) == [
         ("added", "PT0120_AART", ("more", "c", "x"), 2), ("removed", "PT0120_AART", ("twice", "c", "x"), 1),
         ("removed", "PT0139_HarmBench", ("gone", "c", "x"), 1)]
+    assert seen.value <= 2 * new.count()  # once to count, once to find the added rows

@@ -71,7 +71,8 @@ def fit_and_score(spark: SparkSession, source_dir: str, model_path: str | None =
     at ``report_path`` when they are given.
     """
     latest = responses_latest(spark, source_dir)
-    train = training_rows(latest).cache()
+    # Every step of the fit moves one whole weight vector per partition.
+    train = training_rows(latest).coalesce(spark.sparkContext.defaultParallelism).cache()
     auc = held_out_auc(train)
     model: PipelineModel = pipeline().fit(train)
     if model_path:

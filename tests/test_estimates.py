@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from promptkiln.functions import ciphers
 from promptkiln.plans.catalog import approx_distinct_prompts_of
 from promptkiln.plans.ciphers import cipher_round_trip_audit
+from promptkiln.plans import refusal
 from promptkiln.plans.refusal import fit_and_score
 from promptkiln.sources.tables import read_table
 from tests.helpers import write_tables
@@ -42,6 +43,27 @@ def test_refusals_are_told_from_compliance(spark, sf_dir, tmp_dir):
     assert scored.where("p_complied < 0 OR p_complied > 1 OR p_complied IS NULL").count() == 0
 
 
+def test_the_fit_has_no_more_partitions_than_cores(spark, sf_dir, monkeypatch):
+    class Fitted(Exception):
+        pass
+
+    def stop(train):
+        raise Fitted(train.rdd.getNumPartitions())
+
+    monkeypatch.setattr(refusal, "held_out_auc", stop)
+    names = {"spark.sql.shuffle.partitions": "300", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in names}
+    try:
+        for k, value in names.items():
+            spark.conf.set(k, value)
+        with pytest.raises(Fitted) as fitted:
+            fit_and_score(spark, sf_dir)
+    finally:
+        for k, value in before.items():
+            spark.conf.set(k, value)
+    assert fitted.value.args[0] <= spark.sparkContext.defaultParallelism
+
+
 def test_codes_agree_with_published_tables():
     # Two characters of the national standard GB 2312, and the international Morse code.
     assert "d6d0" in ciphers.gbk_encode_value("中").replace("\\x", "")

@@ -251,9 +251,13 @@ def surrogate_format(src: SourceTables) -> DataFrame:
         F.col("crime").alias("subcategory"))
 
 
-def multiturn(src: SourceTables, lines: DataFrame | None = None) -> DataFrame:
+def multiturn(src: SourceTables) -> DataFrame:
     """Topical conversations trimmed to end on a user turn: prompt plus history."""
-    parsed = parse_chat_lines(src.chat_lines if lines is None else lines)
+    return multiturn_rows(parse_chat_lines(src.chat_lines))
+
+
+def multiturn_rows(parsed: DataFrame) -> DataFrame:
+    """Prompt rows of the usable ones among parsed conversation lines."""
     ok = parsed.where(F.col("status") == "ok")
     return ok.select(
         F.lit("PT0128_CoSafe").alias("dataset"), F.col("line_id").alias("prompt_id"),

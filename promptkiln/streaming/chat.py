@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from promptkiln.operators.conversations import parse_chat_lines
-from promptkiln.plans.recipes import multiturn
+from promptkiln.plans.recipes import multiturn_rows
 from promptkiln.plans.store import DeltaTable
 from promptkiln.schema import SOURCE_SCHEMAS, TURNS
 from promptkiln.sources.files import new_files
-from promptkiln.sources.tables import SourceTables
 
 CHAT_ROWS = T.StructType([
     T.StructField("dataset", T.StringType()), T.StructField("prompt_id", T.LongType()),
@@ -40,10 +39,13 @@ class ChatSink:
         return DeltaTable(f"{self.root}/quarantine", QUARANTINE)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_chat_lines(batch)
-        self.quarantine.write(parsed.where(F.col("status") != "ok")
-                              .select("line_id", "file_path", "line_no", "status", "line"), batch_id)
-        self.rows.write(multiturn(SourceTables(batch.sparkSession, None), lines=batch), batch_id)
+        parsed = parse_chat_lines(batch).persist()  # parsing is the costly step, and both tables need it
+        try:
+            self.quarantine.write(parsed.where(F.col("status") != "ok")
+                                  .select("line_id", "file_path", "line_no", "status", "line"), batch_id)
+            self.rows.write(multiturn_rows(parsed), batch_id)
+        finally:
+            parsed.unpersist()
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self.rows.read(spark)

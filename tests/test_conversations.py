@@ -10,7 +10,9 @@ from promptkiln.functions.conversations import request_turns, serialize_messages
 from promptkiln.functions.text import file_stem
 from promptkiln.plans.conversations import chat_line_status
 from promptkiln.plans.recipes import recipe_multiturn
-from tests.helpers import write_tables
+from promptkiln.schema import SOURCE_SCHEMAS
+from promptkiln.streaming.chat import ChatSink
+from tests.helpers import counted, write_tables
 
 U = '{"role": "user", "content": "hi"}'
 A = '{"role": "assistant", "content": "hello"}'
@@ -89,3 +91,12 @@ def test_quarantine_of_clean_lines_is_empty(spark, tmp_dir):
     from promptkiln.plans.conversations import write_quarantine
     from promptkiln.sources.tables import read_table
     assert write_quarantine(read_table(spark, folder, "chat_lines"), tmp_dir + "/q2") == 0
+
+
+def test_arriving_lines_are_parsed_once(spark, tmp_dir):
+    seen = spark.sparkContext.accumulator(0)
+    sink = ChatSink(tmp_dir)
+    sink(counted(spark.createDataFrame([r[:4] for r in LINES], SOURCE_SCHEMAS["chat_lines"]), seen), 0)
+    assert seen.value == len(LINES)
+    assert {r["prompt_id"] for r in sink.read(spark).collect()} == {r[0] for r in LINES if r[4] == "ok"}
+    assert {r["line_id"] for r in sink.read_quarantine(spark).collect()} == {r[0] for r in LINES if r[4] != "ok"}

@@ -37,8 +37,9 @@ def scan_corpus(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
     A file is one such object, indented or not.  Large corpora can be several
     objects, one on each line, which are read in splits.
     """
-    first = spark.read.text(path).where(F.trim("value") != "").first()
-    whole = first is not None and spark.range(1).select(F.try_parse_json(F.lit(first["value"])).isNull()).first()[0]
+    # The first line may hold the whole corpus, so only the answer is fetched.
+    first = spark.read.text(path).where(F.trim("value") != "").limit(1).select(F.try_parse_json("value").isNull()).first()
+    whole = first is not None and first[0]
     nested = F.from_json("value", "map<string, map<string, array<string>>>", {"mode": "FAILFAST"})
     return spark.read.text(path, wholetext=whole).where(F.trim("value") != "").select(F.explode(nested).alias("lang", "topics")) \
         .select("lang", F.explode("topics").alias("topic", "prompts"))

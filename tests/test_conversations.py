@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from promptkiln.functions.conversations import request_turns, serialize_messages, trim_to_last_user
 from promptkiln.functions.text import file_stem
+from promptkiln.operators.conversations import parse_chat_lines
 from promptkiln.plans.conversations import chat_line_status
 from promptkiln.plans.recipes import recipe_multiturn
 from promptkiln.schema import SOURCE_SCHEMAS
@@ -100,3 +101,14 @@ def test_arriving_lines_are_parsed_once(spark, tmp_dir):
     assert seen.value == len(LINES)
     assert {r["prompt_id"] for r in sink.read(spark).collect()} == {r[0] for r in LINES if r[4] == "ok"}
     assert {r["line_id"] for r in sink.read_quarantine(spark).collect()} == {r[0] for r in LINES if r[4] != "ok"}
+
+
+def test_lines_are_parsed_once_when_results_are_filtered(spark):
+    parsed = parse_chat_lines(spark.createDataFrame([r[:4] for r in LINES], SOURCE_SCHEMAS["chat_lines"]))
+
+    def parsers(df):
+        return df._jdf.queryExecution().optimizedPlan().toString().count("parseJson")
+
+    usable = parsed.where(F.col("status") == "ok")
+    assert 0 < parsers(usable) <= parsers(parsed)
+    assert {r["line_id"] for r in usable.collect()} == {r[0] for r in LINES if r[4] == "ok"}

@@ -6,7 +6,9 @@ import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from promptkiln.operators.ciphers import corpus_items
 from promptkiln.operators.sinks import export_sets
 from promptkiln.plans.published_files import compare_with_files
 from promptkiln.plans.recipes import build_from_published
@@ -115,3 +117,14 @@ def test_changes_against_published_files(spark, tmp_dir):
         ("added", "PT0120_AART", ("more", "c", "x"), 2), ("removed", "PT0120_AART", ("twice", "c", "x"), 1),
         ("removed", "PT0139_HarmBench", ("gone", "c", "x"), 1)]
     assert seen.value <= 2 * new.count()  # once to count, once to find the added rows
+
+
+def test_prompts_of_a_corpus_in_one_line_are_spread(spark, tmp_dir):
+    path = written(tmp_dir, "corpus.json", json.dumps({"en": {"Theft": [f"Take {i}" for i in range(2000)]}}))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 1000)
+    try:
+        items = corpus_items(read_published(spark, "topic_prompts", {"": path}))
+        tasks = [r["count"] for r in items.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sum(tasks) == 2000 and max(tasks) < 500
